@@ -98,3 +98,153 @@ def snapshot_forecast_linear(spark: SparkSession, root: str) -> DataFrame:
     """Linear next-hour forecast straight from the landed responses."""
     indexed = forecast.with_hour_index(reports.hourly_trend(snapshot_observations(spark, root)))
     return forecast.forecast_linear(indexed).select("next_index", "prediction", "display")
+
+
+def _decoded_sql(cap: int = snapshots.DEFAULT_CAP) -> str:
+    """Landed responses classified, plus their first ``cap`` entries, in SQL."""
+    return f"""
+WITH landed AS (
+  SELECT response_id, status, fetched_at, body,
+         CASE WHEN status = 200 AND json_valid(body) THEN body END AS j
+  FROM snapshot_bodies
+), typed AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS parsed FROM landed
+), keyed AS (
+  SELECT *,
+         CASE WHEN parsed THEN list_contains(json_keys(j), 'time') END AS has_time,
+         CASE WHEN parsed THEN list_contains(json_keys(j), 'states') END AS has_states,
+         CASE WHEN parsed THEN json_type(j, '$.states') END AS states_type
+  FROM typed
+), decoded AS (
+  SELECT *,
+         CASE WHEN parsed THEN
+           CASE WHEN has_time THEN TRY_CAST(json_extract_string(j, '$.time') AS BIGINT) ELSE fetched_at END
+         END AS snapshot_time,
+         CASE WHEN parsed THEN coalesce(has_states AND states_type = 'NULL', false) END AS states_null,
+         CASE WHEN parsed AND states_type = 'ARRAY' THEN CAST(json_extract(j, '$.states') AS JSON[])[1:{cap}]
+              WHEN parsed AND NOT has_states THEN CAST([] AS JSON[]) END AS states
+  FROM keyed
+), classified AS (
+  SELECT *,
+         CASE WHEN status IS DISTINCT FROM 200 THEN 'bad_status'
+              WHEN NOT parsed THEN 'bad_json'
+              WHEN states_null THEN 'null_states'
+              WHEN len(list_filter(states, lambda v: json_type(v) = 'ARRAY'
+                                      AND json_array_length(v) BETWEEN 1 AND 9)) > 0 THEN 'short_vector'
+         END AS reason
+  FROM decoded
+), entries AS (
+  SELECT response_id, fetched_at, snapshot_time,
+         unnest(states) AS v, generate_subscripts(states, 1) - 1 AS vector_index
+  FROM classified
+  WHERE reason IS NULL
+), vectors AS (
+  SELECT * FROM entries WHERE json_type(v) = 'ARRAY' AND json_array_length(v) > 0
+)"""
+
+
+_FLATTEN_COLUMNS = """
+  CAST(vector_index AS INTEGER) AS vector_index,
+  json_extract_string(v, '$[0]') AS icao24,
+  CASE WHEN coalesce(json_extract_string(v, '$[1]'), '') = '' THEN 'UNKNOWN'
+       ELSE json_extract_string(v, '$[1]') END AS callsign,
+  json_extract_string(v, '$[2]') AS origin_country,
+  TRY_CAST(json_extract_string(v, '$[5]') AS DOUBLE) AS longitude,
+  TRY_CAST(json_extract_string(v, '$[6]') AS DOUBLE) AS latitude,
+  TRY_CAST(json_extract_string(v, '$[9]') AS DOUBLE) AS velocity,
+  CASE json_extract_string(v, '$[8]') WHEN 'true' THEN true WHEN 'false' THEN false END AS on_ground,
+  snapshot_time AS "timestamp"
+"""
+
+SNAPSHOT_SCAN_SQL = "SELECT response_id, body, status, fetched_at FROM snapshot_bodies"
+
+KEEP_OK_RESPONSES_SQL = "SELECT response_id, body, status, fetched_at FROM snapshot_bodies WHERE status = 200"
+
+SNAPSHOT_FLATTEN_SQL = f"{_decoded_sql()} SELECT response_id, {_FLATTEN_COLUMNS} FROM vectors"
+
+SNAPSHOT_CAP_1_SQL = f"{_decoded_sql(1)} SELECT response_id, {_FLATTEN_COLUMNS} FROM vectors"
+
+SNAPSHOT_CAP_100_SQL = f"{_decoded_sql(100)} SELECT response_id, {_FLATTEN_COLUMNS} FROM vectors"
+
+INGEST_SNAPSHOTS_SQL = f"""{_decoded_sql()}
+SELECT icao24, callsign, origin_country, longitude, latitude, velocity, on_ground, "timestamp"
+FROM (SELECT {_FLATTEN_COLUMNS} FROM vectors) f
+"""
+
+SNAPSHOT_REJECTS_SQL = f"""{_decoded_sql()}
+SELECT response_id, status, fetched_at, reason, left(body, 300) AS body_head FROM classified WHERE reason IS NOT NULL
+"""
+
+PARSE_SNAPSHOTS_SQL = f"""{_decoded_sql()}
+SELECT response_id, parsed,
+       CASE WHEN parsed THEN has_time END AS has_time,
+       snapshot_time,
+       states_null,
+       CASE WHEN parsed AND NOT states_null THEN
+         CASE WHEN states_type = 'ARRAY' THEN CAST(json_array_length(j, '$.states') AS BIGINT) ELSE 0 END
+       END AS states_count,
+       CASE WHEN NOT parsed THEN left(body, 300) END AS body_head
+FROM classified
+WHERE status = 200
+"""
+
+SNAPSHOT_VECTORS_SQL = f"""{_decoded_sql()}
+SELECT response_id, CAST(vector_index AS INTEGER) AS vector_index,
+       CAST(json_array_length(v) AS INTEGER) AS n_items,
+       list_transform(CAST(v AS JSON[]), lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$')
+                                                   WHEN json_type(x) = 'NULL' THEN NULL
+                                                   ELSE CAST(x AS VARCHAR) END) AS items
+FROM vectors
+"""
+
+DEFAULT_CALLSIGN_SQL = f"""{_decoded_sql()}
+SELECT response_id, CAST(vector_index AS INTEGER) AS vector_index,
+       json_extract_string(v, '$[1]') AS raw_callsign,
+       CASE WHEN coalesce(json_extract_string(v, '$[1]'), '') = '' THEN 'UNKNOWN'
+            ELSE json_extract_string(v, '$[1]') END AS callsign
+FROM vectors
+"""
+
+INGEST_BATCH_COUNTS_SQL = f"""{_decoded_sql()}
+SELECT response_id, any_value(snapshot_time) AS snapshot_time, count(*) AS landed,
+       CAST(sum(len(list_filter(states, lambda v: json_type(v) = 'ARRAY' AND json_array_length(v) > 0))) AS BIGINT)
+         AS inserted
+FROM classified
+WHERE reason IS NULL
+GROUP BY response_id
+"""
+
+REJECT_COUNTS_SQL = f"""{_decoded_sql()}
+SELECT CAST(make_timestamp(fetched_at * 1000000) AS DATE) AS fetch_date, reason, count(*) AS responses
+FROM classified
+WHERE reason IS NOT NULL
+GROUP BY 1, 2
+"""
+
+_OBSERVATIONS_CTE = f"""{_decoded_sql()}, obs AS (SELECT {_FLATTEN_COLUMNS} FROM vectors)"""
+
+_FINITE = "velocity IS NOT NULL AND NOT isnan(velocity) AND NOT isinf(velocity)"
+_HOUR = "strftime(make_timestamp(\"timestamp\" * 1000000), '%Y-%m-%d %H:00:00')"
+
+SNAPSHOT_TOP_COUNTRIES_SQL = f"""{_OBSERVATIONS_CTE},
+stats AS (SELECT origin_country, count(*) AS total_flights, avg(velocity) AS avg_speed
+          FROM obs WHERE {_FINITE} GROUP BY origin_country)
+SELECT CAST(row_number() OVER (ORDER BY total_flights DESC, origin_country ASC NULLS LAST) AS INTEGER) AS rank,
+       origin_country, total_flights, avg_speed
+FROM stats ORDER BY total_flights DESC, origin_country ASC NULLS LAST LIMIT 10
+"""
+
+SNAPSHOT_HOURLY_COUNTS_SQL = f"""{_OBSERVATIONS_CTE}
+SELECT {_HOUR} AS hour_slot, count(*) AS flights_per_hour FROM obs WHERE "timestamp" IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+SNAPSHOT_FORECAST_LINEAR_SQL = f"""{_OBSERVATIONS_CTE},
+t AS (SELECT {_HOUR} AS hour_slot, count(*) AS y FROM obs WHERE "timestamp" IS NOT NULL GROUP BY 1),
+i AS (SELECT row_number() OVER (ORDER BY hour_slot) - 1 AS x, y FROM t),
+f AS (SELECT count(*) AS n,
+             CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(y, x) END AS slope,
+             CASE WHEN count(*) = 1 THEN avg(y) ELSE regr_intercept(y, x) END AS intercept
+      FROM i HAVING count(*) > 0)
+SELECT n AS next_index, intercept + slope * n AS prediction, round_even(intercept + slope * n, 0) AS display FROM f
+"""
