@@ -39,11 +39,18 @@ def write_report_csv(
     out.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# Marker the reader reports for an unquoted empty field. It differs from the
+# empty string, so a quoted "" reads back as an empty string and an empty
+# field as null; it is a private-use character that report text never holds.
+_READ_NULL_MARKER = "\ue000"
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV report with its declared schema; the header line is skipped."""
     return (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
