@@ -7,8 +7,10 @@ only handles one small series.
 
 Each tree draws Poisson(1) bootstrap weights, as MLlib's forests do, and
 grows variance-reduction splits to ``max_depth``. Only the path that the
-scored point follows is grown: the forecast needs that one leaf per tree,
-and every other branch would be discarded.
+scored point follows is grown: the forecast needs that one leaf per tree.
+With one feature sorted once, every node on that path is a contiguous range
+of the series, so all trees advance together: one level is a handful of
+array operations over a (trees x points) matrix of prefix sums.
 """
 
 from __future__ import annotations
@@ -16,50 +18,6 @@ from __future__ import annotations
 import numpy as np
 
 
-def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float] | None:
-    """Threshold with the largest weighted squared-error reduction, and its gain.
-
-    ``x`` is sorted. Candidates lie midway between consecutive distinct
-    values; None when no split reduces the error.
-    """
-    if len(x) < 2:
-        return None
-    wy = w * y
-    cw, cs, cq = np.cumsum(w), np.cumsum(wy), np.cumsum(wy * y)
-    tw, ts, tq = cw[-1], cs[-1], cq[-1]
-    boundary = np.nonzero(x[1:] > x[:-1])[0]
-    if boundary.size == 0:
-        return None
-    lw, ls, lq = cw[boundary], cs[boundary], cq[boundary]
-    rw, rs, rq = tw - lw, ts - ls, tq - lq
-    valid = (lw > 0) & (rw > 0)
-    if not valid.any():
-        return None
-    parent = tq - ts * ts / tw
-    with np.errstate(divide="ignore", invalid="ignore"):
-        child = (lq - ls * ls / lw) + (rq - rs * rs / rw)
-    gain = np.where(valid, parent - child, -np.inf)
-    best = int(np.argmax(gain))
-    if not gain[best] > 1e-12 * max(abs(parent), 1.0):
-        return None
-    i = boundary[best]
-    return (x[i] + x[i + 1]) / 2.0, float(gain[best])
-
-
-def _tree_value_at(x: np.ndarray, y: np.ndarray, w: np.ndarray, at: float, max_depth: int) -> float:
-    """Leaf mean of one tree along the path that ``at`` follows."""
-    keep = w > 0
-    x, y, w = x[keep], y[keep], w[keep]
-    for _ in range(max_depth):
-        split = _best_split(x, y, w)
-        if split is None:
-            break
-        threshold, _gain = split
-        side = x > threshold if at > threshold else x <= threshold
-        x, y, w = x[side], y[side], w[side]
-    return float(np.sum(w * y) / np.sum(w))
-
-
 def forest_forecast_at(
     x: np.ndarray,
     y: np.ndarray,
@@ -70,18 +28,57 @@ def forest_forecast_at(
 ) -> float:
     """Mean over ``num_trees`` bootstrapped trees of the value at ``at``.
 
-    A tree whose bootstrap draws no point falls back to the full series.
+    A tree whose bootstrap draws no point uses the full series instead.
     Trees do not extrapolate: any ``at`` past the last point scores the same.
     """
-    if len(x) == 0:
+    n = len(x)
+    if n == 0:
         raise ValueError("cannot fit a forest on an empty series")
-    order = np.argsort(x, kind="stable")
-    x, y = np.asarray(x, dtype=np.float64)[order], np.asarray(y, dtype=np.float64)[order]
+    order = np.argsort(np.asarray(x, dtype=np.float64), kind="stable")
+    x = np.asarray(x, dtype=np.float64)[order]
+    y = np.asarray(y, dtype=np.float64)[order]
     rng = np.random.default_rng(seed)
-    total = 0.0
-    for _ in range(num_trees):
-        w = rng.poisson(1.0, size=len(x)).astype(np.float64)
-        if w.sum() == 0:
-            w = np.ones_like(w)
-        total += _tree_value_at(x, y, w, at, max_depth)
-    return total / num_trees
+    w = rng.poisson(1.0, size=(num_trees, n)).astype(np.float64)
+    w[w.sum(axis=1) == 0] = 1.0
+
+    def prefix(values: np.ndarray) -> np.ndarray:
+        out = np.zeros((num_trees, n + 1))
+        np.cumsum(values, axis=1, out=out[:, 1:])
+        return out
+
+    cw, cs, cq = prefix(w), prefix(w * y), prefix(w * y * y)
+    rows = np.arange(num_trees)
+    lo = np.zeros(num_trees, dtype=np.int64)
+    hi = np.full(num_trees, n, dtype=np.int64)
+    active = np.ones(num_trees, dtype=bool)
+    # Split after position b (left = [lo, b], right = [b+1, hi)) only between distinct values.
+    boundary = np.arange(n - 1)
+    distinct = x[1:] > x[:-1]
+    thresholds = (x[:-1] + x[1:]) / 2.0
+
+    for _ in range(max_depth):
+        if n < 2 or not active.any():
+            break
+        tw = cw[rows, hi] - cw[rows, lo]
+        ts = cs[rows, hi] - cs[rows, lo]
+        tq = cq[rows, hi] - cq[rows, lo]
+        lw = cw[:, 1:n] - cw[rows, lo][:, None]
+        ls = cs[:, 1:n] - cs[rows, lo][:, None]
+        lq = cq[:, 1:n] - cq[rows, lo][:, None]
+        rw, rs, rq = tw[:, None] - lw, ts[:, None] - ls, tq[:, None] - lq
+        inside = (boundary[None, :] >= lo[:, None]) & (boundary[None, :] < hi[:, None] - 1)
+        valid = inside & distinct[None, :] & (lw > 0) & (rw > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            parent = tq - ts * ts / tw
+            child = (lq - ls * ls / lw) + (rq - rs * rs / rw)
+            gain = np.where(valid, parent[:, None] - child, -np.inf)
+        best = np.argmax(gain, axis=1)
+        best_gain = gain[rows, best]
+        splits = active & (best_gain > 1e-9 * np.maximum(np.abs(tq), 1.0))
+        go_right = at > thresholds[best]
+        lo = np.where(splits & go_right, best + 1, lo)
+        hi = np.where(splits & ~go_right, best + 1, hi)
+        active = splits
+
+    leaf = (cs[rows, hi] - cs[rows, lo]) / (cw[rows, hi] - cw[rows, lo])
+    return float(leaf.mean())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import forecast, reports, snapshots
-from skytally.sources.tables import read_table
+from skytally.sources.tables import read_table, spread_rows
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +20,8 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, root: str, cap: int = snapshots.DEFAULT_CAP) -> DataFrame:
-    """Every landed response decoded and classified."""
-    return snapshots.decode_snapshots(landed(spark, root), cap=cap)
+    """Every landed response decoded and classified, the decoding spread over all cores."""
+    return snapshots.decode_snapshots(spread_rows(landed(spark, root)), cap=cap)
 
 
 def flattened(spark: SparkSession, root: str, cap: int = snapshots.DEFAULT_CAP) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_ok_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 responses decoded into time and state count."""
-    return snapshots.parse_snapshots(landed(spark, root))
+    return snapshots.parse_snapshots(spread_rows(landed(spark, root)))
 
 
 def snapshot_rejects(spark: SparkSession, root: str) -> DataFrame:

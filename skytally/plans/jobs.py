@@ -26,7 +26,7 @@ from skytally.schemas import (
     require_columns,
 )
 from skytally.sources.csv_reports import read_report_csv, write_report_csv
-from skytally.sources.tables import append_table, ensure_table, replace_table
+from skytally.sources.tables import append_table, ensure_table, replace_table, spread_rows
 
 # Partition column of the observation table.
 DATE_PARTITION = "obs_date"
@@ -69,7 +69,7 @@ def ingest_snapshots(
     quarantine table with reason and the first 300 characters of the body.
     """
     spark = landed.sparkSession
-    decoded = snapshots.decode_snapshots(landed, cap=cap).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = snapshots.decode_snapshots(spread_rows(landed), cap=cap).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ensure_table(spark, observations_path, OBSERVATION_TABLE_SCHEMA, [DATE_PARTITION])
         ensure_table(spark, rejects_path, REJECT_SCHEMA)

@@ -109,3 +109,21 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch scan over at least ``min_partitions`` tasks when it yields fewer.
+
+    A scan is split by file and row group, so a small table stored as one
+    large row group is read by one task. Rows that each cost much CPU (such
+    as multi-megabyte JSON bodies) are then round-robin repartitioned so all
+    cores share the work. A scan that is already wide (the usual case on a
+    cluster) is returned unchanged and nothing is shuffled. Streams are
+    returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

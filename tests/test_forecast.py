@@ -132,3 +132,48 @@ def test_by_country_forecasts(spark):
     assert forest["Borduria"].prediction >= 0
     again = {r.origin_country: r.prediction for r in FC.forecast_forest_by_country(indexed.repartition(3)).collect()}
     assert again == {k: v.prediction for k, v in forest.items()}
+
+
+def _brute_force_forest(x, y, at, seed, num_trees=100, max_depth=6):
+    """Tree by tree, trying every threshold and summing squared errors directly."""
+    order = np.argsort(x, kind="stable")
+    x, y = x[order], y[order]
+    rng = np.random.default_rng(seed)
+    weights = rng.poisson(1.0, size=(num_trees, len(x))).astype(float)
+    weights[weights.sum(axis=1) == 0] = 1.0
+    total = 0.0
+    for w in weights:
+        lo, hi = 0, len(x)
+        for _ in range(max_depth):
+            def sse(a, b):
+                ww, yy = w[a:b], y[a:b]
+                if ww.sum() == 0:
+                    return 0.0
+                mean = (ww * yy).sum() / ww.sum()
+                return (ww * (yy - mean) ** 2).sum()
+
+            parent = sse(lo, hi)
+            best, best_gain = None, 0.0
+            for b in range(lo, hi - 1):
+                if x[b + 1] <= x[b] or w[lo:b + 1].sum() == 0 or w[b + 1:hi].sum() == 0:
+                    continue
+                gain = parent - sse(lo, b + 1) - sse(b + 1, hi)
+                if gain > best_gain + 1e-9 * max(parent, 1.0):
+                    best, best_gain = b, gain
+            if best is None:
+                break
+            if at > (x[best] + x[best + 1]) / 2:
+                lo = best + 1
+            else:
+                hi = best + 1
+        total += (w[lo:hi] * y[lo:hi]).sum() / w[lo:hi].sum()
+    return total / num_trees
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+@pytest.mark.parametrize("at", [40.0, 12.3, -1.0])
+def test_forest_helper_matches_brute_force(seed, at):
+    rng = np.random.default_rng(100 + seed)
+    x = np.arange(40, dtype=float)
+    y = np.round(rng.normal(100, 30, size=40) + 2 * x)
+    assert forest_forecast_at(x, y, at, seed) == pytest.approx(_brute_force_forest(x, y, at, seed), rel=1e-9)
