@@ -26,6 +26,7 @@ CASES = {
     "snapshot_forecast_linear": (iq.snapshot_forecast_linear, iq.SNAPSHOT_FORECAST_LINEAR_SQL, False),
     "ingest_snapshots": (sq.ingest_snapshots, iq.INGEST_SNAPSHOTS_SQL, False),
     "ingest_stream": (stq.ingest_stream, iq.INGEST_SNAPSHOTS_SQL, False),
+    "ingest_stream_rejects": (stq.ingest_stream_rejects, iq.SNAPSHOT_REJECTS_SQL, False),
 }
 
 
