@@ -28,6 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from skytally.functions.columns import non_negative, round_half_even
 from skytally.operators import forest as forest_module
 from skytally.operators.forest import forest_forecast_at
+from skytally.session import checkpoint_root
 
 # Forest settings.
 NUM_TREES = 100
@@ -151,11 +152,19 @@ def forest_prediction(model, indexed: DataFrame, at: DataFrame | None = None) ->
 
 
 def forecast_forest(indexed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Forest forecast at index n; no row for an empty series."""
-    if indexed.isEmpty():
-        return next_index(indexed).select("next_index", F.lit(None).cast("double").alias("prediction")).limit(0)
-    model = fit_forest(indexed, seed=seed)
-    return forest_prediction(model, indexed)
+    """Forest forecast at index n; no row for an empty series.
+
+    The fit reads the series several times, so the series (one row per hour)
+    is first written to the shared checkpoint folder; the observations
+    behind it are then scanned once, and a lost executor re-reads the
+    checkpoint instead of the whole table.
+    """
+    checkpoint_root(indexed.sparkSession)
+    series = indexed.checkpoint(eager=True)
+    if series.isEmpty():
+        return next_index(series).select("next_index", F.lit(None).cast("double").alias("prediction"))
+    model = fit_forest(series, seed=seed)
+    return forest_prediction(model, series)
 
 
 def country_hour_index(country_trend: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from skytally.functions.columns import parse_hour_slot
 from skytally.operators import forecast, reports
 from skytally.plans.report_queries import HOUR_LABEL_SQL, observations
 from skytally.schemas import require_columns
+from skytally.session import checkpoint_root, work_dir
 from skytally.sources.tables import table_path
 
 
@@ -67,18 +68,26 @@ def training_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_forest(spark: SparkSession, root: str) -> DataFrame:
     """Next-hour forest forecast from the observation table."""
-    indexed = indexed_trend(spark, root).persist()
-    return forecast.forecast_forest(indexed)
+    return forecast.forecast_forest(indexed_trend(spark, root))
 
 
 def forest_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the forest and describe the fitted trees: one row per tree."""
-    model = forecast.fit_forest(indexed_trend(spark, root))
+    """Fit the forest, save the model, and describe it: one row per tree.
+
+    The model is written under a fresh folder below the shared checkpoint
+    folder; ``model_path`` tells where, so it can be loaded again with
+    ``RandomForestRegressionModel.load``. The description comes from the
+    fitted model (one small row per tree), not from the data.
+    """
+    checkpoint_root(spark)
+    model = forecast.fit_forest(indexed_trend(spark, root).checkpoint(eager=True))
+    path = f"{work_dir(spark, 'forest-model')}/model"
+    model.write().overwrite().save(path)
     rows = [
-        (i, float(w), t.numNodes, t.depth)
+        (i, float(w), t.numNodes, t.depth, path)
         for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))
     ]
-    return spark.createDataFrame(rows, "tree INT, weight DOUBLE, num_nodes INT, depth INT")
+    return spark.createDataFrame(rows, "tree INT, weight DOUBLE, num_nodes INT, depth INT, model_path STRING")
 
 
 def trend_csv_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -177,3 +177,17 @@ def test_forest_helper_matches_brute_force(seed, at):
     x = np.arange(40, dtype=float)
     y = np.round(rng.normal(100, 30, size=40) + 2 * x)
     assert forest_forecast_at(x, y, at, seed) == pytest.approx(_brute_force_forest(x, y, at, seed), rel=1e-9)
+
+
+def test_forest_fit_saves_a_loadable_model(spark, tmp_path):
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    from skytally.plans import forecast_queries
+    from skytally.schemas import OBSERVATION_SCHEMA
+
+    rows = [(str(i), "a", "CS", "Aland", 0.0, 0.0, 1.0, False, 1700000000 + 3600 * (i % 12)) for i in range(60)]
+    spark.createDataFrame(rows, OBSERVATION_SCHEMA).write.parquet(str(tmp_path / "flight_observations.parquet"))
+    trees = forecast_queries.forest_fit(spark, str(tmp_path)).collect()
+    assert len(trees) == 100 and all(t.depth <= 6 for t in trees)
+    model = RandomForestRegressionModel.load(trees[0].model_path)
+    assert model.getNumTrees == 100
