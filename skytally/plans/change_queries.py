@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import changes
+from skytally.plans import change_jobs
+from skytally.session import work_dir
 from skytally.sources.tables import read_table
 
 
@@ -19,8 +21,10 @@ def change_new_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents after replaying the whole feed by id."""
-    return changes.apply_change_feed(change_events(spark, root))
+    """Current documents after applying the whole feed to a new copy by id."""
+    target = work_dir(spark, "documents")
+    change_jobs.apply_changes(change_events(spark, root), target)
+    return change_jobs.current_documents(spark, target)
 
 
 CHANGE_NEW_VALUES_SQL = """
