@@ -116,7 +116,7 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
         .when(F.col("states_null"), F.lit("null_states"))
         .when(short_vector, F.lit("short_vector"))
     )
-    return staged.select(
+    classified = staged.select(
         "response_id",
         "status",
         "fetched_at",
@@ -132,6 +132,21 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
         "*",
         F.when(F.col("reason").isNotNull(), F.substring("body", 1, BODY_HEAD_CHARS)).alias("body_head"),
     ).drop("body")
+    return _after_parse(classified)
+
+
+def _after_parse(decoded: DataFrame) -> DataFrame:
+    """Re-emit each decoded row through a one-row generator.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, so a later filter on, say, ``snapshot_time`` or ``reason``
+    would be evaluated at the scan by parsing the body again, outside
+    whole-stage code generation. Columns produced by a generator cannot be
+    substituted, so every filter stays above the single parse. The price is
+    one copy of each decoded row, far cheaper than a second parse.
+    """
+    row = F.struct(*[F.col(c) for c in decoded.columns])
+    return decoded.select(F.inline(F.array(row)))
 
 
 def parse_snapshots(landed: DataFrame) -> DataFrame:
@@ -152,28 +167,15 @@ def parse_snapshots(landed: DataFrame) -> DataFrame:
     )
 
 
-def _rows_where(decoded: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
-    """Rows of ``decoded`` where ``condition`` holds, as a generator, not a filter.
-
-    A filter on decoded columns would be pushed below the projection that
-    parses the body and would parse it again for every reference. Emitting
-    zero or one row from a generator keeps the single parse.
-    """
-    row = F.struct(*[F.col(c) for c in columns])
-    return decoded.select(F.inline(F.when(condition, F.array(row))))
-
-
 def accepted(decoded: DataFrame) -> DataFrame:
     """Decoded responses that ingest accepts (reason is null)."""
-    return _rows_where(decoded, F.col("reason").isNull(), decoded.columns)
+    return decoded.where(F.col("reason").isNull())
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
     """Decoded responses that ingest refuses, with reason and body head."""
-    return _rows_where(
-        decoded,
-        F.col("reason").isNotNull(),
-        ["response_id", "status", "fetched_at", "reason", "body_head"],
+    return decoded.where(F.col("reason").isNotNull()).select(
+        "response_id", "status", "fetched_at", "reason", "body_head"
     )
 
 
@@ -181,17 +183,16 @@ def explode_vectors(decoded: DataFrame) -> DataFrame:
     """One row per non-empty state vector of an accepted snapshot.
 
     ``vector_index`` is the 0-based position in ``states``; null and empty
-    entries give no row. Refused responses explode to nothing, so no filter
-    sits above the parse. Columns: ``response_id, fetched_at, snapshot_time,
+    entries give no row. Columns: ``response_id, fetched_at, snapshot_time,
     vector_index, items``.
     """
-    kept_states = F.when(F.col("reason").isNull(), F.col("states"))
     return (
-        decoded.select(
+        accepted(decoded)
+        .select(
             "response_id",
             "fetched_at",
             "snapshot_time",
-            F.posexplode(kept_states).alias("vector_index", "items"),
+            F.posexplode("states").alias("vector_index", "items"),
         )
         .where(F.col("items").isNotNull() & (F.size("items") > 0))
     )

@@ -36,3 +36,17 @@ def test_ingest_query_matches_sql(spark, data_root, name, table_set):
     query, sql, ordered = CASES[name]
     tables = data_root / table_set
     assert_same_rows(query(spark, str(tables)), sql, tables, ordered=ordered)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_append_keeps_old_rows_and_adds_ingested_rows(spark, data_root, table_set):
+    tables = data_root / table_set
+    result = sq.append_observations(spark, str(tables)).persist()
+    columns = "icao24, callsign, origin_country, longitude, latitude, velocity, on_ground, \"timestamp\""
+    sql = f"SELECT {columns} FROM flight_observations UNION ALL SELECT {columns} FROM ({iq.INGEST_SNAPSHOTS_SQL}) i"
+    assert_same_rows(result.drop("id"), sql, tables)
+    old_ids = {r.id for r in spark.read.parquet(str(tables / "flight_observations.parquet")).select("id").collect()}
+    ids = [r.id for r in result.select("id").collect()]
+    assert len(set(ids)) == len(ids)
+    assert old_ids <= set(ids)
+    result.unpersist()
