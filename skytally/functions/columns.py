@@ -76,10 +76,14 @@ def hour_slot(epoch_seconds: Column | str) -> Column:
 
 
 def utc_date(epoch_seconds: Column | str) -> Column:
-    """UTC calendar date of an instant in epoch seconds; null stays null."""
+    """UTC calendar date of an instant in epoch seconds; null stays null.
+
+    A value too far from 1970 to be a date gives null instead of an error,
+    so one corrupt timestamp cannot stop a stream.
+    """
     e = _col(epoch_seconds)
     days = F.floor((e - F.pmod(e, F.lit(_SECONDS_PER_DAY))) / F.lit(_SECONDS_PER_DAY))
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def parse_hour_slot(label: Column | str) -> Column:

@@ -165,3 +165,13 @@ def test_body_is_parsed_once(landed):
     plan = S.flatten(S.decode_snapshots(landed))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     assert plan.count("jsonObjectKeys(") == 1
+
+
+def test_absurd_time_does_not_fail_ingest(spark):
+    from skytally.operators.reports import with_obs_date
+    from skytally.plans.jobs import with_new_ids
+
+    body = '{"time":9000000000000000000,"states":[["a","b","C",0,0,1,2,0,false,3]]}'
+    landed = spark.createDataFrame([(1, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
+    row = with_obs_date(with_new_ids(S.flatten(S.decode_snapshots(landed)))).collect()[0]
+    assert row.timestamp == 9000000000000000000 and row.obs_date is None
