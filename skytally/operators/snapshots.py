@@ -39,7 +39,7 @@ REJECT_REASONS = ("bad_status", "bad_json", "null_states", "short_vector")
 # Longest prefix of a refused body kept for inspection, in characters.
 BODY_HEAD_CHARS = 300
 
-# Positions of the stored fields within an OpenSky state vector.
+# Positions of the stored fields within a state vector.
 VECTOR_POSITIONS = {
     "icao24": 0,
     "callsign": 1,

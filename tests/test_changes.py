@@ -1,4 +1,7 @@
-"""Merging the change feed into a document copy, in one run or several."""
+"""Merging the change feed into a document copy, in one run or several.
+
+The feed below is made up for the tests.
+"""
 
 from __future__ import annotations
 

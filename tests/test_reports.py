@@ -1,4 +1,7 @@
-"""Report rules on a small hand-made observation table with odd rows."""
+"""Report rules on a small hand-made observation table with odd rows.
+
+Countries and identifiers are made up for the tests.
+"""
 
 from __future__ import annotations
 

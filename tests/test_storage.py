@@ -1,4 +1,7 @@
-"""Table writes: append keeps duplicates, replace keeps one copy, CSV round trips."""
+"""Table writes: append keeps duplicates, replace keeps one copy, CSV round trips.
+
+Rows and response bodies below are made up for the tests.
+"""
 
 from __future__ import annotations
 
