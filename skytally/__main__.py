@@ -84,9 +84,9 @@ def main(argv: list[str] | None = None) -> int:
         stream.await_termination()
     elif args.command == "report":
         from skytally.plans import jobs
-        from skytally.plans.report_queries import observations
+        from skytally.plans.report_queries import checked_observations
 
-        out = jobs.flight_analysis(observations(spark, args.tables), args.out)
+        out = jobs.flight_analysis(checked_observations(spark, args.tables, ["timestamp"]), args.out)
         print(f"summary: {out.summary_table} ({out.summary_csv})\ntrend: {out.trend_table} ({out.trend_csv})")
     elif args.command == "live":
         from skytally.sources.tables import stream_table

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import reports
-from skytally.sources.tables import read_table
+from skytally.schemas import require_columns
+from skytally.sources.tables import read_table, table_path
 
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
@@ -18,6 +19,18 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flight_observations")
 
 
+def checked_observations(spark: SparkSession, root: str, required: list[str]) -> DataFrame:
+    """The observation table, after checking that the stored files have ``required``.
+
+    Reading with the declared schema would fill a missing column with nulls;
+    the stored schema (a footer read, no data scan) is checked first so a
+    table without, say, ``timestamp`` is an error instead.
+    """
+    stored = spark.read.parquet(table_path(root, "flight_observations"))
+    require_columns(stored, required, "observation table")
+    return observations(spark, root)
+
+
 def read_observations(spark: SparkSession, root: str) -> DataFrame:
     """Every stored observation row, as stored."""
     return observations(spark, root)

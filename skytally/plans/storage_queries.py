@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skytally.operators import reports
 from skytally.plans import jobs
 from skytally.plans.ingest_queries import landed
-from skytally.plans.report_queries import observations
+from skytally.plans.report_queries import checked_observations, observations
 from skytally.schemas import OBSERVATION_COLUMNS, SUMMARY_SCHEMA
 from skytally.session import work_dir
 from skytally.sources.csv_reports import write_report_csv
@@ -62,7 +62,8 @@ def trend_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Run the report job and return both stored reports as one table."""
-    out = jobs.flight_analysis(observations(spark, root), work_dir(spark, "analysis"))
+    obs = checked_observations(spark, root, ["timestamp"])
+    out = jobs.flight_analysis(obs, work_dir(spark, "analysis"))
     return jobs.analysis_rows(spark, out)
 
 

@@ -160,3 +160,31 @@ def test_require_columns_names_missing(spark):
 
 def test_snapshot_cap_default():
     assert snapshots.DEFAULT_CAP == 80000
+
+
+def test_report_job_fails_on_a_table_without_timestamp(spark, tmp_path, obs):
+    from skytally.plans import storage_queries
+
+    obs.drop("timestamp").write.parquet(str(tmp_path / "flight_observations.parquet"))
+    with pytest.raises(ValueError, match="timestamp"):
+        storage_queries.flight_analysis(spark, str(tmp_path))
+
+
+def test_trend_report_without_count_column_fails(spark, tmp_path):
+    from skytally.plans import forecast_queries
+
+    spark.createDataFrame([("2026-03-02 00:00:00", 5)], "hour_slot STRING, flights BIGINT").write.parquet(
+        str(tmp_path / "trend_csv.parquet")
+    )
+    for query in (forecast_queries.forecast_linear_csv, forecast_queries.trend_csv_scan, forecast_queries.forecast_forest_csv):
+        with pytest.raises(ValueError, match="flights_per_hour"):
+            query(spark, str(tmp_path))
+
+
+def test_empty_trend_report_gives_no_forecast(spark, tmp_path):
+    from skytally.plans import forecast_queries
+
+    spark.createDataFrame([], TREND_SCHEMA).write.parquet(str(tmp_path / "trend_csv.parquet"))
+    assert forecast_queries.forecast_linear_csv(spark, str(tmp_path)).count() == 0
+    assert forecast_queries.actual_and_forecast_csv(spark, str(tmp_path)).count() == 0
+    assert forecast_queries.forecast_forest_csv(spark, str(tmp_path)).count() == 0
