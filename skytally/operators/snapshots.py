@@ -63,7 +63,7 @@ def keep_ok(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("status") == 200)
 
 
-def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP, keep_body: bool = False) -> DataFrame:
     """Decode and classify every landed response.
 
     Output columns: the landed ``response_id, status, fetched_at``, then
@@ -74,7 +74,7 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     ``body_head`` (first 300 characters, kept only for refused rows).
 
     Only status-200 bodies are parsed. ``body`` is dropped here so that later
-    stages never carry the raw text.
+    stages never carry the raw text, unless ``keep_body`` asks for it.
     """
     if cap < 1:
         raise ValueError("cap must be at least 1")
@@ -131,22 +131,22 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     ).select(
         "*",
         F.when(F.col("reason").isNotNull(), F.substring("body", 1, BODY_HEAD_CHARS)).alias("body_head"),
-    ).drop("body")
-    return _after_parse(classified)
+    )
+    return _fence(classified if keep_body else classified.drop("body"))
 
 
-def _after_parse(decoded: DataFrame) -> DataFrame:
-    """Re-emit each decoded row through a one-row generator.
+def _fence(df: DataFrame) -> DataFrame:
+    """Re-emit each row through a one-row generator, after an expensive projection.
 
     Catalyst pushes filters below projections by substituting the projected
     expressions, so a later filter on, say, ``snapshot_time`` or ``reason``
     would be evaluated at the scan by parsing the body again, outside
     whole-stage code generation. Columns produced by a generator cannot be
-    substituted, so every filter stays above the single parse. The price is
-    one copy of each decoded row, far cheaper than a second parse.
+    substituted, so every filter stays above the single evaluation. The
+    price is one copy of each row, far cheaper than a second parse.
     """
-    row = F.struct(*[F.col(c) for c in decoded.columns])
-    return decoded.select(F.inline(F.array(row)))
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.array(row)))
 
 
 def parse_snapshots(landed: DataFrame) -> DataFrame:
@@ -240,13 +240,23 @@ def flatten(decoded: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_vectors(decoded: DataFrame) -> DataFrame:
-    """Raw state vectors of accepted snapshots, items as JSON text."""
-    return explode_vectors(decoded).select(
-        "response_id",
-        "vector_index",
-        F.size("items").alias("n_items"),
-        "items",
+def snapshot_vectors(decoded_with_body: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Raw state vectors of accepted snapshots, every item as written in the body.
+
+    Needs the decode with ``keep_body=True``. Acceptance and positions come
+    from the JVM decode; only the item text is taken from the source by
+    :func:`skytally.operators.vector_text.vectors_as_written`, because
+    Spark's JSON reader re-renders numbers.
+    """
+    from skytally.operators.vector_text import vectors_as_written
+
+    raw = _fence(
+        accepted(decoded_with_body).select("response_id", vectors_as_written(F.col("body"), cap).alias("raw_states"))
+    )
+    return (
+        raw.select("response_id", F.posexplode("raw_states").alias("vector_index", "items"))
+        .where(F.col("items").isNotNull() & (F.size("items") > 0))
+        .select("response_id", "vector_index", F.size("items").alias("n_items"), "items")
     )
 
 

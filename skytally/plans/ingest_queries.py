@@ -55,8 +55,9 @@ def snapshot_cap(spark: SparkSession, root: str, cap: int = snapshots.DEFAULT_CA
 
 
 def snapshot_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Raw state vectors of accepted snapshots, items as JSON text."""
-    return snapshots.snapshot_vectors(decoded(spark, root))
+    """Raw state vectors of accepted snapshots, items as written in the body."""
+    with_body = snapshots.decode_snapshots(spread_rows(landed(spark, root)), keep_body=True)
+    return snapshots.snapshot_vectors(with_body)
 
 
 def snapshot_flatten(spark: SparkSession, root: str) -> DataFrame:

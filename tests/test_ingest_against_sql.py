@@ -50,3 +50,9 @@ def test_append_keeps_old_rows_and_adds_ingested_rows(spark, data_root, table_se
     assert len(set(ids)) == len(ids)
     assert old_ids <= set(ids)
     result.unpersist()
+
+
+def test_items_match_source_text_on_larger_bodies(spark, data_root):
+    # sf0.1 has small coordinates written in plain decimals, such as 0.0005.
+    tables = data_root / "sf0.1"
+    assert_same_rows(iq.snapshot_vectors(spark, str(tables)), iq.SNAPSHOT_VECTORS_SQL, tables)

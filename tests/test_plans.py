@@ -19,7 +19,7 @@ JVM_ONLY = {
         "trend_csv_scan", "forecast_linear_csv", "actual_and_forecast_csv", "forecast_linear_by_country",
     ]},
     **{n: getattr(ingest_queries, n) for n in [
-        "parse_snapshots", "snapshot_rejects", "snapshot_flatten", "snapshot_vectors", "default_callsign",
+        "parse_snapshots", "snapshot_rejects", "snapshot_flatten", "default_callsign",
         "ingest_batch_counts", "reject_counts", "snapshot_top_countries", "snapshot_hourly_counts",
         "snapshot_forecast_linear",
     ]},
@@ -63,3 +63,9 @@ def test_per_country_forest_is_the_only_python_step(spark, data_root):
     plan = _plan(forecast_queries.forecast_forest_by_country(spark, str(data_root / "sf0.001")))
     assert "FlatMapGroupsInPandas" in plan
     assert plan.count("FlatMapGroupsInPandas") == 1
+
+
+def test_item_text_is_the_only_python_step_of_ingest(spark, data_root):
+    plan = _plan(ingest_queries.snapshot_vectors(spark, str(data_root / "sf0.001")))
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("from_json(") == 1

@@ -94,7 +94,7 @@ def test_parse_reports_time_and_counts(landed):
 
 
 def test_items_keep_json_text(landed):
-    rows = S.snapshot_vectors(S.decode_snapshots(landed)).where("response_id = 2").collect()
+    rows = S.snapshot_vectors(S.decode_snapshots(landed, keep_body=True)).where("response_id = 2").collect()
     assert len(rows) == 1
     items = rows[0]["items"]
     assert rows[0].n_items == 13
@@ -175,3 +175,11 @@ def test_absurd_time_does_not_fail_ingest(spark):
     landed = spark.createDataFrame([(1, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
     row = with_obs_date(with_new_ids(S.flatten(S.decode_snapshots(landed)))).collect()[0]
     assert row.timestamp == 9000000000000000000 and row.obs_date is None
+
+
+def test_items_are_shown_as_written(spark):
+    body = '{"time":1,"states":[["a\\u00e9b",0.0005,1e-05,1.50,-0.0,12,true,null,[1, 2.50, "x"],"n/a"],null,[]]}'
+    landed = spark.createDataFrame([(1, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
+    rows = S.snapshot_vectors(S.decode_snapshots(landed, keep_body=True)).collect()
+    assert len(rows) == 1 and rows[0].vector_index == 0 and rows[0].n_items == 10
+    assert list(rows[0]["items"]) == ["a\u00e9b", "0.0005", "1e-05", "1.50", "-0.0", "12", "true", None, '[1,2.50,"x"]', "n/a"]
