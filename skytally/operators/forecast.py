@@ -111,21 +111,26 @@ def training_frame(indexed: DataFrame) -> DataFrame:
     )
 
 
+def with_features(indexed: DataFrame) -> DataFrame:
+    """Model rows: ``features`` is a one-element vector of ``hour_index``, ``label`` the count."""
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = indexed.select(
+        F.col("hour_index").cast("double").alias("hour_index"),
+        F.col("flights_per_hour").cast("double").alias("label"),
+    )
+    return VectorAssembler(inputCols=["hour_index"], outputCol="features").transform(rows).select("features", "label")
+
+
 def fit_forest(indexed: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH):
     """Fit an MLlib regression forest on every hourly row, with no holdout.
 
     The series is sorted into one partition first: MLlib draws its bootstrap
     per partition, so a fixed seed repeats only with a fixed partitioning.
     """
-    from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import RandomForestRegressor
 
-    train = (
-        training_frame(indexed)
-        .orderBy("hour_index")
-        .coalesce(1)
-        .select(array_to_vector("features").alias("features"), "label")
-    )
+    train = with_features(indexed.orderBy("hour_index").coalesce(1))
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -142,12 +147,12 @@ def forest_prediction(model, indexed: DataFrame, at: DataFrame | None = None) ->
     The raw value is floored at 0 and rounded to 2 decimals, ties to even.
     Columns: ``next_index, prediction``.
     """
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.feature import VectorAssembler
 
     target = at if at is not None else next_index(indexed)
-    scored = model.transform(
-        target.select("next_index", array_to_vector(F.array(F.col("next_index").cast("double"))).alias("features"))
-    )
+    points = target.select("next_index", F.col("next_index").cast("double").alias("hour_index"))
+    features = VectorAssembler(inputCols=["hour_index"], outputCol="features").transform(points)
+    scored = model.transform(features)
     return scored.select("next_index", round_half_even(non_negative("prediction"), 2).alias("prediction"))
 
 
