@@ -188,3 +188,12 @@ def test_empty_trend_report_gives_no_forecast(spark, tmp_path):
     assert forecast_queries.forecast_linear_csv(spark, str(tmp_path)).count() == 0
     assert forecast_queries.actual_and_forecast_csv(spark, str(tmp_path)).count() == 0
     assert forecast_queries.forecast_forest_csv(spark, str(tmp_path)).count() == 0
+
+
+def test_appending_the_same_batch_twice_doubles_it(spark, out, obs):
+    target = f"{out}/obs"
+    jobs.append_observations(obs, target)
+    jobs.append_observations(obs, target)
+    table = jobs.read_observation_table(spark, target)
+    assert table.count() == 8
+    assert sorted(r.id for r in table.collect()) == ["1", "1", "2", "2", "3", "3", "4", "4"]
