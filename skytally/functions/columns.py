@@ -53,14 +53,22 @@ def default_callsign(c: Column | str) -> Column:
     return F.when(c.isNull() | (c == F.lit("")), F.lit(DEFAULT_CALLSIGN)).otherwise(c)
 
 
+# Instants with a four-digit-year label: 0001-01-01 00:00:00 to 9999-12-31 23:59:59 UTC.
+FIRST_LABELLED_SECOND = -62135596800
+LAST_LABELLED_SECOND = 253402300799
+
+
 def epoch_hour_start(epoch_seconds: Column | str) -> Column:
     """Epoch seconds of the start of the UTC hour holding the instant.
 
     Grouping on this long is cheaper than grouping on the text label; format
-    the label after aggregation with :func:`hour_label`.
+    the label after aggregation with :func:`hour_label`. An instant outside
+    years 1 to 9999 has no label and gives null, so one corrupt timestamp
+    cannot fail a whole report.
     """
     e = _col(epoch_seconds)
-    return e - F.pmod(e, F.lit(_SECONDS_PER_HOUR))
+    in_range = (e >= F.lit(FIRST_LABELLED_SECOND)) & (e <= F.lit(LAST_LABELLED_SECOND))
+    return F.when(in_range, e - F.pmod(e, F.lit(_SECONDS_PER_HOUR)))
 
 
 def hour_label(hour_start: Column | str) -> Column:
@@ -78,12 +86,13 @@ def hour_slot(epoch_seconds: Column | str) -> Column:
 def utc_date(epoch_seconds: Column | str) -> Column:
     """UTC calendar date of an instant in epoch seconds; null stays null.
 
-    A value too far from 1970 to be a date gives null instead of an error,
-    so one corrupt timestamp cannot stop a stream.
+    An instant outside years 1 to 9999 gives null instead of an error, so one
+    corrupt timestamp cannot stop a stream.
     """
     e = _col(epoch_seconds)
+    in_range = (e >= F.lit(FIRST_LABELLED_SECOND)) & (e <= F.lit(LAST_LABELLED_SECOND))
     days = F.floor((e - F.pmod(e, F.lit(_SECONDS_PER_DAY))) / F.lit(_SECONDS_PER_DAY))
-    return F.date_from_unix_date(days.try_cast("int"))
+    return F.when(in_range, F.date_from_unix_date(days.cast("int")))
 
 
 def parse_hour_slot(label: Column | str) -> Column:

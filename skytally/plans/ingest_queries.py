@@ -226,6 +226,7 @@ _OBSERVATIONS_CTE = f"""{_decoded_sql()}, obs AS (SELECT {_FLATTEN_COLUMNS} FROM
 
 _FINITE = "velocity IS NOT NULL AND NOT isnan(velocity) AND NOT isinf(velocity)"
 _HOUR = "strftime(make_timestamp(\"timestamp\" * 1000000), '%Y-%m-%d %H:00:00')"
+_LABELLED = '"timestamp" BETWEEN -62135596800 AND 253402300799'
 
 SNAPSHOT_TOP_COUNTRIES_SQL = f"""{_OBSERVATIONS_CTE},
 stats AS (SELECT origin_country, count(*) AS total_flights, avg(velocity) AS avg_speed
@@ -236,12 +237,12 @@ FROM stats ORDER BY total_flights DESC, origin_country ASC NULLS LAST LIMIT 10
 """
 
 SNAPSHOT_HOURLY_COUNTS_SQL = f"""{_OBSERVATIONS_CTE}
-SELECT {_HOUR} AS hour_slot, count(*) AS flights_per_hour FROM obs WHERE "timestamp" IS NOT NULL
+SELECT {_HOUR} AS hour_slot, count(*) AS flights_per_hour FROM obs WHERE {_LABELLED}
 GROUP BY 1 ORDER BY 1
 """
 
 SNAPSHOT_FORECAST_LINEAR_SQL = f"""{_OBSERVATIONS_CTE},
-t AS (SELECT {_HOUR} AS hour_slot, count(*) AS y FROM obs WHERE "timestamp" IS NOT NULL GROUP BY 1),
+t AS (SELECT {_HOUR} AS hour_slot, count(*) AS y FROM obs WHERE {_LABELLED} GROUP BY 1),
 i AS (SELECT row_number() OVER (ORDER BY hour_slot) - 1 AS x, y FROM t),
 f AS (SELECT count(*) AS n,
              CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(y, x) END AS slope,

@@ -110,6 +110,8 @@ def hourly_mean_velocity(spark: SparkSession, root: str) -> DataFrame:
 FINITE_VELOCITY_PREDICATE = "velocity IS NOT NULL AND NOT isnan(velocity) AND NOT isinf(velocity)"
 HOUR_LABEL_SQL = "strftime(make_timestamp(\"timestamp\" * 1000000), '%Y-%m-%d %H:00:00')"
 UTC_DATE_SQL = "CAST(make_timestamp(\"timestamp\" * 1000000) AS DATE)"
+# Timestamps that have an hour label and a date: years 1 to 9999.
+LABELLED_TIME_PREDICATE = '"timestamp" BETWEEN -62135596800 AND 253402300799'
 POSITION_PREDICATE = (
     "latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)"
 )
@@ -138,7 +140,7 @@ LIMIT 10
 HOURLY_COUNTS_SQL = f"""
 SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour
 FROM flight_observations
-WHERE "timestamp" IS NOT NULL
+WHERE {LABELLED_TIME_PREDICATE}
 GROUP BY 1
 ORDER BY 1
 """
@@ -161,7 +163,7 @@ SELECT count(*) AS rows,
        count(origin_country) AS with_country,
        count(DISTINCT origin_country) AS countries,
        count(DISTINCT "timestamp") AS timestamps,
-       count(DISTINCT {HOUR_LABEL_SQL}) AS hours
+       count(DISTINCT CASE WHEN {LABELLED_TIME_PREDICATE} THEN {HOUR_LABEL_SQL} END) AS hours
 FROM flight_observations
 """
 
@@ -193,7 +195,7 @@ FROM flight_observations
 COUNTRY_HOURLY_COUNTS_SQL = f"""
 SELECT origin_country, {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour
 FROM flight_observations
-WHERE "timestamp" IS NOT NULL
+WHERE {LABELLED_TIME_PREDICATE}
 GROUP BY 1, 2
 """
 
@@ -206,7 +208,7 @@ FROM (
   FROM (
     SELECT {UTC_DATE_SQL} AS obs_date, origin_country, count(*) AS total_flights, avg(velocity) AS avg_speed
     FROM flight_observations
-    WHERE {FINITE_VELOCITY_PREDICATE} AND "timestamp" IS NOT NULL
+    WHERE {FINITE_VELOCITY_PREDICATE} AND {LABELLED_TIME_PREDICATE}
     GROUP BY 1, 2
   ) d
 ) r
@@ -216,7 +218,7 @@ WHERE rank <= 10
 HOURLY_MEAN_VELOCITY_SQL = f"""
 SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS observations, avg(velocity) AS avg_speed
 FROM flight_observations
-WHERE "timestamp" IS NOT NULL AND {FINITE_VELOCITY_PREDICATE}
+WHERE {LABELLED_TIME_PREDICATE} AND {FINITE_VELOCITY_PREDICATE}
 GROUP BY 1
 ORDER BY 1
 """

@@ -106,8 +106,12 @@ def hourly_count_state(obs: DataFrame) -> DataFrame:
 
 
 def label_hours(counts: DataFrame) -> DataFrame:
-    """Hour labels in ascending order."""
-    return counts.select(hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour").orderBy("hour_slot")
+    """Hour labels in ascending order; timestamps with no label are left out."""
+    return (
+        counts.where(F.col("hour_start_epoch").isNotNull())
+        .select(hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour")
+        .orderBy("hour_slot")
+    )
 
 
 def country_stats_state(obs: DataFrame) -> DataFrame:
