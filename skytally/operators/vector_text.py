@@ -10,8 +10,10 @@ pandas function; the typed ingest path stays in the JVM.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -70,6 +72,10 @@ def vectors_as_written(body: Column, cap: int) -> Column:
     be passed in.
     """
 
+    # The function and this module's helpers travel with the task by value,
+    # so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     @F.pandas_udf(_RAW)
     def decode(bodies: pd.Series) -> pd.Series:
         return pd.Series([_vectors_as_written(b, cap) for b in bodies], dtype=object)
