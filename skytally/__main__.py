@@ -7,6 +7,7 @@ Commands:
 * ``report``        the report job: summary and trend tables plus CSV files
 * ``live``          refresh the live views from the change feed (``--once`` to drain and stop)
 * ``apply-changes`` merge new change-feed messages into the document copy
+* ``forecast``      next-hour forecast from the observation table or a trend CSV report
 * ``query``         run any named query over a table folder and show or save its rows
 """
 
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--table", required=True, help="observation table path")
     p.add_argument("--rejects", required=True, help="quarantine table path")
     p.add_argument("--cap", type=int, default=80000)
+    p.add_argument("--format", choices=["table", "parquet", "json"], default="table",
+                   help="table: <landing>/snapshot_bodies.parquet; parquet/json: landed files under --landing")
 
     p = sub.add_parser("ingest-stream", help="continuous ingest")
     p.add_argument("--landing", required=True)
@@ -60,6 +63,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True, help="folder holding change_events.parquet")
     p.add_argument("--target", required=True)
 
+    p = sub.add_parser("forecast", help="next-hour forecast")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding flight_observations.parquet")
+    source.add_argument("--trend-csv", help="a trend CSV report with header hour_slot,flights_per_hour")
+    p.add_argument("--model", choices=["linear", "forest"], default="linear")
+
     p = sub.add_parser("query", help="run a named query")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -72,8 +81,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         from skytally.plans import jobs
         from skytally.plans.ingest_queries import landed
+        from skytally.sources.landing import read_landed
 
-        result = jobs.ingest_snapshots(landed(spark, args.landing), args.table, args.rejects, cap=args.cap)
+        responses = landed(spark, args.landing) if args.format == "table" else read_landed(spark, args.landing, args.format)
+        result = jobs.ingest_snapshots(responses, args.table, args.rejects, cap=args.cap)
         print(f"appended {result.appended} observations, quarantined {result.rejected} responses")
     elif args.command == "ingest-stream":
         from skytally.streaming.ingest import start_ingest_stream
@@ -106,6 +117,16 @@ def main(argv: list[str] | None = None) -> int:
 
         state = change_jobs.apply_changes(change_events(spark, args.tables), args.target)
         print(f"version {state.version}, applied through change {state.last_change_seq}")
+    elif args.command == "forecast":
+        from skytally.operators import forecast
+        from skytally.plans import forecast_queries
+
+        if args.trend_csv:
+            indexed = forecast_queries.indexed_trend_report_csv(spark, args.trend_csv)
+        else:
+            indexed = forecast_queries.indexed_trend(spark, args.tables)
+        result = forecast.forecast_linear(indexed) if args.model == "linear" else forecast.forecast_forest(indexed)
+        result.show(truncate=False)
     elif args.command == "query":
         from skytally.plans.catalog import named_queries
 

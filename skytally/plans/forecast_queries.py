@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import parse_hour_slot
 from skytally.operators import forecast, reports
 from skytally.plans.report_queries import HOUR_LABEL_SQL, LABELLED_TIME_PREDICATE, observations
-from skytally.schemas import require_columns
+from skytally.schemas import TREND_SCHEMA, require_columns
+from skytally.sources.csv_reports import read_report_csv
 from skytally.session import checkpoint_root, work_dir
 from skytally.sources.tables import table_path
 
@@ -36,6 +37,15 @@ def read_trend_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def indexed_trend_report_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """A trend CSV report (``hour_slot,flights_per_hour`` with header), numbered in hour order.
+
+    The header is checked against the report schema, so a file without the
+    count column is an error.
+    """
+    return forecast.with_hour_index(read_report_csv(spark, csv_path, TREND_SCHEMA))
+
+
 def hour_index(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows of the observation table with their ordinal index."""
     return indexed_trend(spark, root)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators import reports, snapshots
 from skytally.plans.jobs import DATE_PARTITION, with_new_ids
+from skytally.sources.landing import stream_landed
 from skytally.sources.tables import stream_table
 
 # Poll cadence of the landing table.
@@ -56,9 +57,18 @@ def start_ingest_stream(
     cap: int = snapshots.DEFAULT_CAP,
     interval: str | None = INGEST_INTERVAL,
     max_files_per_trigger: int | None = None,
+    landing_format: str | None = None,
 ) -> IngestStream:
-    """Start continuous ingest; ``interval=None`` processes what has landed, then stops."""
-    landed = stream_table(spark, landing_root, "snapshot_bodies", max_files_per_trigger=max_files_per_trigger)
+    """Start continuous ingest; ``interval=None`` processes what has landed, then stops.
+
+    By default ``landing_root`` is a table folder holding ``snapshot_bodies``;
+    with ``landing_format`` ("parquet" or "json") it is a folder that landed
+    files arrive in directly.
+    """
+    if landing_format is None:
+        landed = stream_table(spark, landing_root, "snapshot_bodies", max_files_per_trigger=max_files_per_trigger)
+    else:
+        landed = stream_landed(spark, landing_root, landing_format, max_files_per_trigger)
     decoded = snapshots.decode_snapshots(landed, cap=cap)
     observed = reports.with_obs_date(with_new_ids(snapshots.flatten(decoded)))
     refused = snapshots.rejects(decoded)

@@ -24,3 +24,17 @@ def test_ingest_and_report_commands(spark, data_root, tmp_path, capsys):
     assert "appended" in capsys.readouterr().out
     assert main(["report", "--tables", tables, "--out", str(tmp_path / "reports")]) == 0
     assert spark.read.parquet(str(tmp_path / "reports" / "summary.parquet")).count() == 10
+
+
+def test_forecast_from_a_trend_csv_report(spark, tmp_path, capsys):
+    from skytally.plans import forecast_queries
+    from skytally.schemas import TREND_SCHEMA
+    from skytally.sources.csv_reports import write_report_csv
+
+    trend = spark.createDataFrame([("2026-03-02 00:00:00", 2), ("2026-03-02 01:00:00", 2), ("2026-03-02 05:00:00", 4)], TREND_SCHEMA)
+    path = str(tmp_path / "trend.csv")
+    write_report_csv(trend, path)
+    row = forecast_queries.forecast.forecast_linear(forecast_queries.indexed_trend_report_csv(spark, path)).collect()[0]
+    assert (row.next_index, row.display) == (3, 5.0)
+    assert main(["forecast", "--trend-csv", path, "--model", "forest"]) == 0
+    assert "next_index" in capsys.readouterr().out
