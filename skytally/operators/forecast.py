@@ -223,17 +223,14 @@ def forecast_forest_by_country(
     values do not depend on how groups land in tasks.
     """
 
-    fit_at = forest_forecast_at
-    base_seed = seed
-
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour_index")
         country = pdf["origin_country"].iloc[0]
         x = pdf["hour_index"].to_numpy(dtype=np.float64)
         y = pdf["flights_per_hour"].to_numpy(dtype=np.float64)
         n = len(pdf)
-        country_seed = (base_seed * 1_000_003 + zlib.crc32(country.encode("utf-8"))) % (2**32)
-        raw = fit_at(x, y, float(n), country_seed, num_trees, max_depth)
+        country_seed = (seed * 1_000_003 + zlib.crc32(country.encode("utf-8"))) % (2**32)
+        raw = forest_forecast_at(x, y, float(n), country_seed, num_trees, max_depth)
         value = round(max(raw, 0.0), 2)
         return pd.DataFrame({"origin_country": [country], "n_hours": [n], "prediction": [value]})
 

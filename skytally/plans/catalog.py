@@ -17,7 +17,8 @@ def named_queries() -> dict[str, Query]:
 
     modules = [report_queries, forecast_queries, ingest_queries, change_queries, storage_queries, stream_queries]
     skip = {"observations", "landed", "decoded", "flattened", "indexed_trend", "read_trend_report",
-            "country_indexed_trend", "change_events", "snapshot_observations"}
+            "country_indexed_trend", "change_events", "snapshot_observations", "checked_observations",
+            "indexed_trend_report_csv"}
     found: dict[str, Query] = {}
     for module in modules:
         for name, value in vars(module).items():

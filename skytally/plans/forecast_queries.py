@@ -90,14 +90,18 @@ def forest_fit(spark: SparkSession, root: str) -> DataFrame:
     fitted model (one small row per tree), not from the data.
     """
     checkpoint_root(spark)
-    model = forecast.fit_forest(indexed_trend(spark, root).checkpoint(eager=True))
+    series = indexed_trend(spark, root).checkpoint(eager=True)
+    schema = "tree INT, weight DOUBLE, num_nodes INT, depth INT, model_path STRING"
+    if series.isEmpty():
+        return spark.createDataFrame([], schema)
+    model = forecast.fit_forest(series)
     path = f"{work_dir(spark, 'forest-model')}/model"
     model.write().overwrite().save(path)
     rows = [
         (i, float(w), t.numNodes, t.depth, path)
         for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))
     ]
-    return spark.createDataFrame(rows, "tree INT, weight DOUBLE, num_nodes INT, depth INT, model_path STRING")
+    return spark.createDataFrame(rows, schema)
 
 
 def trend_csv_scan(spark: SparkSession, root: str) -> DataFrame:

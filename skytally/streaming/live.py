@@ -183,16 +183,19 @@ def start_live_view_refresh(
 
 def read_live_views(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The live country counts, the position trail and the refresh log."""
+    from skytally.sources.tables import table_exists
+
+    def read(name: str, schema: str) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        if not table_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+
     counts = order_country_counts(
-        spark.read.schema("origin_country STRING, count BIGINT, refresh BIGINT")
-        .parquet(f"{out_dir}/country_counts")
+        read("country_counts", "origin_country STRING, count BIGINT, refresh BIGINT")
         .groupBy("origin_country")
         .agg(F.sum("count").cast("long").alias("count"))
     )
-    points = spark.read.schema(
-        "change_seq BIGINT, id STRING, latitude DOUBLE, longitude DOUBLE, refresh BIGINT"
-    ).parquet(f"{out_dir}/positions")
-    log = spark.read.schema("new_values BIGINT, new_positions BIGINT, refresh BIGINT").parquet(
-        f"{out_dir}/refresh_log"
-    )
+    points = read("positions", "change_seq BIGINT, id STRING, latitude DOUBLE, longitude DOUBLE, refresh BIGINT")
+    log = read("refresh_log", "new_values BIGINT, new_positions BIGINT, refresh BIGINT")
     return counts, points, log

@@ -15,7 +15,7 @@ from skytally.operators import changes
 from skytally.plans.jobs import OBSERVATION_TABLE_SCHEMA
 from skytally.schemas import OBSERVATION_COLUMNS, REJECT_SCHEMA
 from skytally.session import work_dir
-from skytally.sources.tables import stream_table
+from skytally.sources.tables import stream_table, table_exists
 from skytally.streaming import live
 from skytally.streaming.ingest import start_ingest_stream
 
@@ -28,18 +28,25 @@ def _change_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(spark, root, "change_events")
 
 
+def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    # With no input file no micro-batch runs and nothing is written.
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _run_complete(aggregate: DataFrame, label: str, finish, schema: str) -> DataFrame:
     spark = aggregate.sparkSession
     out = work_dir(spark, label)
     live.publish_complete(aggregate, f"{out}/view", f"{out}/checkpoint", finish=finish, interval=None).awaitTermination()
-    return spark.read.schema(schema).parquet(f"{out}/view")
+    return _read_sink(spark, f"{out}/view", schema)
 
 
 def _run_append(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     out = work_dir(spark, label)
     live.append_to_files(rows, f"{out}/sink", f"{out}/checkpoint", interval=None).awaitTermination()
-    return spark.read.schema(rows.schema).parquet(f"{out}/sink")
+    return _read_sink(spark, f"{out}/sink", rows.schema)
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +56,7 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
         spark, root, f"{out}/flight_observations", f"{out}/rejected_responses", f"{out}/checkpoint", interval=None
     )
     stream.await_termination()
-    return spark.read.schema(OBSERVATION_TABLE_SCHEMA).parquet(stream.observations_path).select(*OBSERVATION_COLUMNS)
+    return _read_sink(spark, stream.observations_path, OBSERVATION_TABLE_SCHEMA).select(*OBSERVATION_COLUMNS)
 
 
 def ingest_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +66,7 @@ def ingest_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
         spark, root, f"{out}/flight_observations", f"{out}/rejected_responses", f"{out}/checkpoint", interval=None
     )
     stream.await_termination()
-    return spark.read.schema(REJECT_SCHEMA).parquet(stream.rejects_path)
+    return _read_sink(spark, stream.rejects_path, REJECT_SCHEMA)
 
 
 def live_country_counts(spark: SparkSession, root: str) -> DataFrame:
