@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import forecast, reports, snapshots
+from skytally.plans.report_queries import FINITE_VELOCITY_PREDICATE, HOUR_LABEL_SQL, LABELLED_TIME_PREDICATE
 from skytally.sources.tables import read_table, spread_rows
 
 
@@ -224,25 +225,21 @@ GROUP BY 1, 2
 
 _OBSERVATIONS_CTE = f"""{_decoded_sql()}, obs AS (SELECT {_FLATTEN_COLUMNS} FROM vectors)"""
 
-_FINITE = "velocity IS NOT NULL AND NOT isnan(velocity) AND NOT isinf(velocity)"
-_HOUR = "strftime(make_timestamp(\"timestamp\" * 1000000), '%Y-%m-%d %H:00:00')"
-_LABELLED = '"timestamp" BETWEEN -62135596800 AND 253402300799'
-
 SNAPSHOT_TOP_COUNTRIES_SQL = f"""{_OBSERVATIONS_CTE},
 stats AS (SELECT origin_country, count(*) AS total_flights, avg(velocity) AS avg_speed
-          FROM obs WHERE {_FINITE} GROUP BY origin_country)
+          FROM obs WHERE {FINITE_VELOCITY_PREDICATE} GROUP BY origin_country)
 SELECT CAST(row_number() OVER (ORDER BY total_flights DESC, origin_country ASC NULLS LAST) AS INTEGER) AS rank,
        origin_country, total_flights, avg_speed
 FROM stats ORDER BY total_flights DESC, origin_country ASC NULLS LAST LIMIT 10
 """
 
 SNAPSHOT_HOURLY_COUNTS_SQL = f"""{_OBSERVATIONS_CTE}
-SELECT {_HOUR} AS hour_slot, count(*) AS flights_per_hour FROM obs WHERE {_LABELLED}
+SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour FROM obs WHERE {LABELLED_TIME_PREDICATE}
 GROUP BY 1 ORDER BY 1
 """
 
 SNAPSHOT_FORECAST_LINEAR_SQL = f"""{_OBSERVATIONS_CTE},
-t AS (SELECT {_HOUR} AS hour_slot, count(*) AS y FROM obs WHERE {_LABELLED} GROUP BY 1),
+t AS (SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS y FROM obs WHERE {LABELLED_TIME_PREDICATE} GROUP BY 1),
 i AS (SELECT row_number() OVER (ORDER BY hour_slot) - 1 AS x, y FROM t),
 f AS (SELECT count(*) AS n,
              CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(y, x) END AS slope,
