@@ -11,7 +11,9 @@ response is just a reject row: nothing in the data can stop the stream.
 
 The two sinks are two queries over the same source, each with its own
 checkpoint; this keeps both exactly-once with plain Parquet, at the price of
-decoding each body once per sink.
+decoding each body once per sink. Decoding once into an intermediate
+Parquet log read by both sinks was measured and was slower: writing and
+reading the nested vectors costs about as much as the second decode.
 """
 
 from __future__ import annotations
