@@ -114,19 +114,38 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch scan over at least ``min_partitions`` tasks when it yields fewer.
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a batch scan reads (0 when it reads no files)."""
+    total = 0
+    for name in df.inputFiles():
+        fs, hadoop_path = _file_system(df.sparkSession, name)
+        total += int(fs.getFileStatus(hadoop_path).getLen())
+    return total
+
+
+def spread_rows(
+    df: DataFrame,
+    min_partitions: int | None = None,
+    bytes_per_task: int = 512 * 1024,
+) -> DataFrame:
+    """Spread a narrow batch scan over more tasks when its rows are costly.
 
     A scan is split by file and row group, so a small table stored as one
-    large row group is read by one task. Rows that each cost much CPU (such
-    as multi-megabyte JSON bodies) are then round-robin repartitioned so all
-    cores share the work. A scan that is already wide (the usual case on a
-    cluster) is returned unchanged and nothing is shuffled. Streams are
-    returned unchanged.
+    large row group is read by one task. When the scan yields fewer
+    partitions than ``min_partitions`` (default: the cluster's parallelism),
+    its rows are round-robin repartitioned into one task per
+    ``bytes_per_task`` of stored input, at most ``min_partitions``, so that
+    rows that each cost much CPU (multi-megabyte JSON bodies) share all
+    cores without a small batch fanning out into thousands of empty tasks.
+    A scan that is already wide (the usual case at scale) is returned
+    unchanged, its files are not even listed, and nothing is shuffled.
+    Streams are returned unchanged.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= target:
+        return df
+    wanted = min(target, max(1, -(-input_bytes(df) // bytes_per_task)))
+    return df.repartition(wanted) if wanted > current else df

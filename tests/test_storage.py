@@ -197,3 +197,16 @@ def test_appending_the_same_batch_twice_doubles_it(spark, out, obs):
     table = jobs.read_observation_table(spark, target)
     assert table.count() == 8
     assert sorted(r.id for r in table.collect()) == ["1", "1", "2", "2", "3", "3", "4", "4"]
+
+
+def test_spread_follows_input_size(spark, tmp_path):
+    from skytally.sources.tables import spread_rows
+
+    path = str(tmp_path / "one_file")
+    spark.range(1000).selectExpr("id", "repeat('x', 1000) AS body").coalesce(1).write.parquet(path)
+    narrow = spark.read.parquet(path)
+    assert narrow.rdd.getNumPartitions() == 1
+    assert spread_rows(narrow, min_partitions=8, bytes_per_task=1).rdd.getNumPartitions() == 8
+    assert spread_rows(narrow, min_partitions=8, bytes_per_task=10**12).rdd.getNumPartitions() == 1
+    in_memory = spark.createDataFrame([(1,)], "a INT").coalesce(1)
+    assert spread_rows(in_memory, min_partitions=8).rdd.getNumPartitions() == 1
