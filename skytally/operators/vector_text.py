@@ -4,7 +4,10 @@ Spark's JSON reader re-renders numbers it reads into a text column (0.0005
 becomes 5.0E-4), and no built-in function returns a number token as
 written. Showing raw vectors item by item is the one place that needs the
 original text, so it decodes the accepted bodies with an Arrow-batched
-pandas function; the typed ingest path stays in the JVM.
+pandas function; the typed ingest path stays in the JVM. Spark cuts Arrow
+batches at ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
+default), so however long the bodies, a Python worker holds about that much
+body text at a time.
 """
 
 from __future__ import annotations
