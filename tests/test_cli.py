@@ -38,3 +38,16 @@ def test_forecast_from_a_trend_csv_report(spark, tmp_path, capsys):
     assert (row.next_index, row.display) == (3, 5.0)
     assert main(["forecast", "--trend-csv", path, "--model", "forest"]) == 0
     assert "next_index" in capsys.readouterr().out
+
+
+def test_streaming_and_change_commands(spark, data_root, tmp_path, capsys):
+    tables = str(data_root / "sf0.001")
+    assert main([
+        "ingest-stream", "--landing", tables, "--table", str(tmp_path / "obs"), "--rejects", str(tmp_path / "rej"),
+        "--checkpoint", str(tmp_path / "ckpt_ingest"), "--once",
+    ]) == 0
+    assert spark.read.parquet(str(tmp_path / "obs")).count() > 0
+    assert main(["live", "--tables", tables, "--out", str(tmp_path / "live"), "--checkpoint", str(tmp_path / "ckpt_live"), "--once"]) == 0
+    assert spark.read.parquet(str(tmp_path / "live" / "positions")).count() > 0
+    assert main(["apply-changes", "--tables", tables, "--target", str(tmp_path / "docs")]) == 0
+    assert "version 1" in capsys.readouterr().out
