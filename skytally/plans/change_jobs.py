@@ -61,23 +61,36 @@ def current_documents(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{target}/docs/version={state.version}")
 
 
-def apply_changes(feed: DataFrame, target: str) -> AppliedState:
+# Changed ids up to this many are broadcast to the anti join (ids are short
+# strings, so this stays well under a hundred megabytes); beyond it both
+# sides are shuffled by id.
+BROADCAST_CHANGED_IDS = 1_000_000
+
+
+def apply_changes(feed: DataFrame, target: str, broadcast_limit: int = BROADCAST_CHANGED_IDS) -> AppliedState:
     """Apply every message of ``feed`` past the last applied one; return the new state.
 
     The merge is a left anti join of the current documents with the ids that
-    changed, plus the surviving new documents; both sides are shuffled by id
-    once. A run with no new messages writes nothing.
+    changed, plus the surviving new documents. The number of changed ids is
+    counted first (in the same one-row aggregate as the last change): when
+    it is at most ``broadcast_limit`` the ids are broadcast and the document
+    copy is only scanned, not shuffled; otherwise both sides are shuffled by
+    id. A run with no new messages writes nothing.
     """
     spark = feed.sparkSession
     state = applied_state(spark, target)
     new = feed if state.last_change_seq is None else feed.where(F.col("change_seq") > state.last_change_seq)
     latest = changes.latest_changes(new).persist()
     try:
-        last_seq = latest.agg(F.max("change_seq")).collect()[0][0]
+        summary = latest.agg(F.max("change_seq").alias("last"), F.count(F.lit(1)).alias("ids")).collect()[0]
+        last_seq = summary["last"]
         if last_seq is None:
             return state
+        changed_ids = latest.select("id")
+        if summary["ids"] <= broadcast_limit:
+            changed_ids = F.broadcast(changed_ids)
         current = current_documents(spark, target)
-        kept = current.join(latest.select("id"), on="id", how="left_anti")
+        kept = current.join(changed_ids, on="id", how="left_anti")
         upserts = latest.where(F.col("doc").isNotNull()).select(
             *[F.col(f"doc.{c}").alias(c) for c in OBSERVATION_TABLE_COLUMNS]
         )

@@ -46,13 +46,14 @@ def test_batch_replay(spark):
     assert _current(changes.apply_change_feed(feed)) == [("a", 10), ("c", 30), ("d", 40)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
 @pytest.mark.parametrize("cuts", [[], [4], [2, 5, 8], [3, 6, 9, 10]])
-def test_incremental_runs_equal_batch(spark, tmp_path, cuts):
+def test_incremental_runs_equal_batch(spark, tmp_path, cuts, broadcast_limit):
     feed = spark.createDataFrame(FEED, CHANGE_EVENT_SCHEMA)
     target = str(tmp_path / uuid.uuid4().hex)
     for cut in cuts + [10]:
-        change_jobs.apply_changes(feed.where(F.col("change_seq") <= cut), target)
-    state = change_jobs.apply_changes(feed, target)
+        change_jobs.apply_changes(feed.where(F.col("change_seq") <= cut), target, broadcast_limit=broadcast_limit)
+    state = change_jobs.apply_changes(feed, target, broadcast_limit=broadcast_limit)
     assert state.last_change_seq == 10
     assert _current(change_jobs.current_documents(spark, target)) == [("a", 10), ("c", 30), ("d", 40)]
 
