@@ -47,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--interval", default="600 seconds")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    p.add_argument("--max-files", type=int, help="landed files per micro-batch, to drain a backlog in bounded steps")
+    p.add_argument("--format", choices=["table", "parquet", "json"], default="table",
+                   help="table: <landing>/snapshot_bodies.parquet; parquet/json: landed files arriving under --landing")
 
     p = sub.add_parser("report", help="the report job")
     p.add_argument("--tables", required=True, help="folder holding flight_observations.parquet")
@@ -90,7 +93,14 @@ def main(argv: list[str] | None = None) -> int:
         from skytally.streaming.ingest import start_ingest_stream
 
         stream = start_ingest_stream(
-            spark, args.landing, args.table, args.rejects, args.checkpoint, interval=None if args.once else args.interval
+            spark,
+            args.landing,
+            args.table,
+            args.rejects,
+            args.checkpoint,
+            interval=None if args.once else args.interval,
+            max_files_per_trigger=args.max_files,
+            landing_format=None if args.format == "table" else args.format,
         )
         stream.await_termination()
     elif args.command == "report":
