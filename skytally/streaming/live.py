@@ -49,8 +49,9 @@ def publish_complete(
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode; each trigger replaces ``path``.
 
-    ``finish`` shapes the complete result (ordering, ranking, labels) before
-    it is written; it runs on the aggregated rows only.
+    ``finish`` shapes the complete result (ranking, labels) before it is
+    written; it runs on the aggregated rows only. The view is written as
+    several part files, so readers sort it as they need.
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
@@ -106,11 +107,13 @@ def hourly_count_state(obs: DataFrame) -> DataFrame:
 
 
 def label_hours(counts: DataFrame) -> DataFrame:
-    """Hour labels in ascending order; timestamps with no label are left out."""
-    return (
-        counts.where(F.col("hour_start_epoch").isNotNull())
-        .select(hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour")
-        .orderBy("hour_slot")
+    """Hour labels of the running counts; timestamps with no label are left out.
+
+    A published view is several part files, so readers order it themselves
+    (by ``hour_slot``); sorting on every trigger would buy nothing.
+    """
+    return counts.where(F.col("hour_start_epoch").isNotNull()).select(
+        hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour"
     )
 
 

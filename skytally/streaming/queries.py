@@ -35,10 +35,11 @@ def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _run_complete(aggregate: DataFrame, label: str, finish, schema: str) -> DataFrame:
+def _run_complete(aggregate: DataFrame, label: str, schema: str, finish=None) -> DataFrame:
     spark = aggregate.sparkSession
     out = work_dir(spark, label)
-    live.publish_complete(aggregate, f"{out}/view", f"{out}/checkpoint", finish=finish, interval=None).awaitTermination()
+    query = live.publish_complete(aggregate, f"{out}/view", f"{out}/checkpoint", finish=finish or (lambda df: df), interval=None)
+    query.awaitTermination()
     return _read_sink(spark, f"{out}/view", schema)
 
 
@@ -74,7 +75,6 @@ def live_country_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_complete(
         live.live_country_counts(_change_stream(spark, root)),
         "live-country-counts",
-        live.order_country_counts,
         "origin_country STRING, count BIGINT",
     ).orderBy(F.col("count").desc(), "origin_country")
 
@@ -94,7 +94,6 @@ def stream_country_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_complete(
         live.country_count_state(_obs_stream(spark, root)),
         "stream-country-counts",
-        live.order_country_counts,
         "origin_country STRING, count BIGINT",
     ).orderBy(F.col("count").desc(), "origin_country")
 
@@ -109,8 +108,8 @@ def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_complete(
         live.hourly_count_state(_obs_stream(spark, root)),
         "stream-hourly-counts",
-        live.label_hours,
         "hour_slot STRING, flights_per_hour BIGINT",
+        live.label_hours,
     ).orderBy("hour_slot")
 
 
@@ -119,8 +118,8 @@ def stream_top_countries(spark: SparkSession, root: str) -> DataFrame:
     return _run_complete(
         live.country_stats_state(_obs_stream(spark, root)),
         "stream-top-countries",
-        live.rank_top_countries,
         "rank INT, origin_country STRING, total_flights BIGINT, avg_speed DOUBLE",
+        live.rank_top_countries,
     ).orderBy("rank")
 
 
