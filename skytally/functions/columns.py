@@ -107,5 +107,10 @@ def non_negative(c: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str, scale: int = 0) -> Column:
-    """Round to ``scale`` decimals with ties to even, as Python's ``round`` does."""
+    """Round to ``scale`` decimals, halves to even.
+
+    A half is judged on the decimal value as written (2.675 -> 2.68), not on
+    its nearest binary double, which lies just below (and which Python's
+    ``round`` would take to 2.67).
+    """
     return F.bround(_col(c), scale)

@@ -231,15 +231,16 @@ def forecast_forest_by_country(
         n = len(pdf)
         country_seed = (seed * 1_000_003 + zlib.crc32(country.encode("utf-8"))) % (2**32)
         raw = forest_forecast_at(x, y, float(n), country_seed, num_trees, max_depth)
-        value = round(max(raw, 0.0), 2)
-        return pd.DataFrame({"origin_country": [country], "n_hours": [n], "prediction": [value]})
+        return pd.DataFrame({"origin_country": [country], "n_hours": [n], "prediction": [raw]})
 
     # The grouped function and its helper module travel with the task by
     # value, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(forest_module)
 
-    return (
+    raw = (
         country_indexed.select("origin_country", "hour_index", "flights_per_hour")
         .groupBy("origin_country")
         .applyInPandas(fit_one, schema=_COUNTRY_FOREST_SCHEMA)
     )
+    # Floored and rounded in Spark, exactly as the table-wide forecast is.
+    return raw.select("origin_country", "n_hours", round_half_even(non_negative("prediction"), 2).alias("prediction"))
