@@ -69,3 +69,13 @@ def test_item_text_is_the_only_python_step_of_ingest(spark, data_root):
     plan = _plan(ingest_queries.snapshot_vectors(spark, str(data_root / "sf0.001")))
     assert plan.count("ArrowEvalPython") == 1
     assert plan.count("from_json(") == 1
+
+
+def test_chart_data_scans_the_table_once(spark, data_root):
+    df = forecast_queries.actual_and_forecast(spark, str(data_root / "sf0.001"))
+    execution = df._jdf.queryExecution()
+    df.collect()
+    final = execution.executedPlan().toString()
+    # The history rows and the fitted line share one hourly aggregation stage.
+    assert "isFinalPlan=true" in final
+    assert "Reused" in final
