@@ -71,3 +71,18 @@ def test_round_half_even(spark):
 def test_has_position(spark):
     df = spark.createDataFrame([(0.0, 0.0), (NAN, 1.0), (1.0, None), (91.0, 200.0)], "latitude DOUBLE, longitude DOUBLE")
     assert [r[0] for r in df.select(fn.has_position()).collect()] == [True, False, False, True]
+
+
+def test_labels_and_dates_match_python_datetime(spark):
+    import random
+
+    rng = random.Random(7)
+    lo, hi = fn.columns.FIRST_LABELLED_SECOND, fn.columns.LAST_LABELLED_SECOND
+    values = [rng.randint(lo, hi) for _ in range(2000)] + [rng.randint(-10**9, 4 * 10**9) for _ in range(1000)] + [lo, hi, 0, -1]
+    df = spark.createDataFrame([(v,) for v in values], "x BIGINT")
+    got = df.select("x", fn.hour_slot("x").alias("h"), fn.utc_date("x").alias("d")).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    for row in got:
+        instant = epoch + dt.timedelta(seconds=row.x)
+        assert row.h == f"{instant.year:04d}-{instant:%m-%d %H}:00:00", row.x
+        assert row.d == instant.date(), row.x
