@@ -183,3 +183,20 @@ def test_items_are_shown_as_written(spark):
     rows = S.snapshot_vectors(S.decode_snapshots(landed, keep_body=True)).collect()
     assert len(rows) == 1 and rows[0].vector_index == 0 and rows[0].n_items == 10
     assert list(rows[0]["items"]) == ["a\u00e9b", "0.0005", "1e-05", "1.50", "-0.0", "12", "true", None, '[1,2.50,"x"]', "n/a"]
+
+
+def test_real_cap_on_a_body_with_more_vectors(spark):
+    # A made-up body of 80,005 vectors; the short one sits past the cap.
+    vector = '["abc123","CS01","Aland",0,0,1.5,2.5,0,false,100.0]'
+    vectors = [vector] * S.DEFAULT_CAP + ['["short"]'] + [vector] * 4
+    body = '{"time":1700000000,"states":[' + ",".join(vectors) + "]}"
+    landed = spark.createDataFrame([(1, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
+    decoded = S.decode_snapshots(landed)
+    assert S.rejects(decoded).count() == 0
+    flat = S.flatten(decoded)
+    assert flat.count() == S.DEFAULT_CAP
+    assert flat.agg({"vector_index": "max"}).collect()[0][0] == S.DEFAULT_CAP - 1
+    counts = S.batch_counts(decoded).collect()[0]
+    assert counts.inserted == S.DEFAULT_CAP
+    parsed = S.parse_snapshots(landed).collect()[0]
+    assert parsed.states_count == S.DEFAULT_CAP + 5
