@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from skytally.operators import forecast as FC
 from skytally.operators.forest import forest_forecast_at
@@ -191,3 +193,18 @@ def test_forest_fit_saves_a_loadable_model(spark, tmp_path):
     assert len(trees) == 100 and all(t.depth <= 6 for t in trees)
     model = RandomForestRegressionModel.load(trees[0].model_path)
     assert model.getNumTrees == 100
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(st.integers(min_value=0, max_value=100_000), min_size=1, max_size=60),
+    st.integers(min_value=0, max_value=2**31),
+)
+def test_forest_helper_laws_on_any_series(counts, seed):
+    x = np.arange(len(counts), dtype=float)
+    y = np.array(counts, dtype=float)
+    at_next = forest_forecast_at(x, y, float(len(counts)), seed, num_trees=20)
+    assert min(counts) - 1e-6 <= at_next <= max(counts) + 1e-6
+    assert at_next == forest_forecast_at(x, y, float(len(counts) + 50), seed, num_trees=20)
+    assert at_next == forest_forecast_at(x, y, float(len(counts)), seed, num_trees=20)
+    constant = forest_forecast_at(x, np.full(len(counts), 7.0), float(len(counts)), seed, num_trees=20)
+    assert constant == pytest.approx(7.0)
