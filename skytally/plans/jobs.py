@@ -91,8 +91,11 @@ def ingest_snapshots(
 
 
 def copy_observations(source: DataFrame, target_path: str) -> None:
-    """Write observations as a new date-partitioned table at ``target_path``."""
-    replace_table(reports.with_obs_date(source), target_path, [DATE_PARTITION])
+    """Write observations as a new date-partitioned table at ``target_path``.
+
+    Fails if something is already stored there; nothing is overwritten.
+    """
+    reports.with_obs_date(source).write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(target_path)
 
 
 def append_observations(new_obs: DataFrame, target_path: str) -> None:
@@ -187,7 +190,9 @@ def analysis_rows(spark: SparkSession, out: AnalysisOutputs) -> DataFrame:
 
 
 def rewrite_by_date(obs: DataFrame, path: str) -> DataFrame:
-    """Rewrite observations partitioned by UTC ``obs_date`` and read them back.
+    """Write observations as a new table partitioned by UTC ``obs_date``; read it back.
+
+    Fails if something is already stored at ``path``; nothing is overwritten.
 
     Null timestamps go to the null-date partition. A rebalance on the date
     before the write gives each date's folder few, large files instead of one
@@ -195,5 +200,5 @@ def rewrite_by_date(obs: DataFrame, path: str) -> DataFrame:
     holds a large share of the rows over several tasks instead of one.
     """
     dated = reports.with_obs_date(obs).hint("rebalance", DATE_PARTITION)
-    replace_table(dated, path, [DATE_PARTITION])
+    dated.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(path)
     return obs.sparkSession.read.schema(OBSERVATION_TABLE_SCHEMA).parquet(path)
