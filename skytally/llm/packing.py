@@ -27,7 +27,7 @@ from skytally.llm.common import by_value, read_table, tokenizer_file
 CAPACITY = 4096
 END_OF_TEXT = 2
 POOL_TOKENS = 32 * CAPACITY
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: What the tokenizer treats as white space, which it drops: Unicode's White_Space.
 #: str.split() also splits at these four separators, which are text to the tokenizer.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -39,26 +39,46 @@ PIECE_SCHEMA = (
 class WordIds(dict):
     """Ids of white-space separated words as little-endian 32-bit integers, each encoded once while it is remembered."""
 
+    #: A word that is one token and stands between others when many are encoded at once.
+    BETWEEN = "\x01"
+
     def __init__(self, model: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        (self.between,) = self.tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
         super().__init__()
 
-    def encode(self, text: str) -> bytes:
-        """Ids of the whole text: the same as encoding it at once, as no token spans white space."""
-        if any(c in text for c in _NOT_SPACE):
-            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        words = text.split()
-        distinct = set(words)
-        new = [w for w in distinct if w not in self]
+    def learn(self, texts: list[str]) -> None:
+        """Encode the words of ``texts`` that are not remembered yet."""
+        words: set[str] = set()
+        for text in texts:
+            words.update(text.split())
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
-            new = list(distinct)
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self[word] = _packed(encoded.ids)
-        return b"".join(map(self.__getitem__, words))
+            new = list(words)
+        for begin in range(0, len(new), 10_000):
+            part = new[begin : begin + 10_000]
+            joined = f" {self.BETWEEN} ".join([*part, ""])
+            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(ids == self.between).tolist()
+            ids, start = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self[word] = ids[4 * start : 4 * end]
+                start = end + 1
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text that was learned: the same as encoding it at once, as no token spans white space."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text. Texts with characters that split() or the word between treats differently are encoded whole."""
+        whole = [any(c in t for c in (*_NOT_SPACE, self.BETWEEN)) for t in texts]
+        self.learn([t for t, odd in zip(texts, whole, strict=True) if not odd])
+        for text, odd in zip(texts, whole, strict=True):
+            yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids) if odd else self.encode(text)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -188,8 +208,9 @@ def pack_documents(
         key_arrow = None
         for batch in batches:
             key_arrow = batch.schema.field(0).type
-            for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(words.encode(value.as_py() or "") + end, dtype="<u4")
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), words.encode_all(texts), strict=True):
+                ids = np.frombuffer(encoded + end, dtype="<u4")
                 packer.add((doc_id, len(ids)), ids)
                 if packer.waiting >= 2 * POOL_TOKENS:
                     packer.pack(POOL_TOKENS)
