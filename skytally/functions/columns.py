@@ -53,26 +53,26 @@ def default_callsign(c: Column | str) -> Column:
     return F.when(c.isNull() | (c == F.lit("")), F.lit(DEFAULT_CALLSIGN)).otherwise(c)
 
 
-# Instants with a four-digit-year label: 0001-01-01 00:00:00 to 9999-12-31 23:59:59 UTC.
-FIRST_LABELLED_SECOND = -62135596800
-LAST_LABELLED_SECOND = 253402300799
+# Dates are stored as a 32-bit number of days; instants beyond that have no date.
+_LAST_DAY = 2**31 - 1
 
 
 def epoch_hour_start(epoch_seconds: Column | str) -> Column:
-    """Epoch seconds of the start of the UTC hour holding the instant.
+    """Epoch seconds of the start of the UTC hour holding the instant; null stays null.
 
     Grouping on this long is cheaper than grouping on the text label; format
-    the label after aggregation with :func:`hour_label`. An instant outside
-    years 1 to 9999 has no label and gives null, so one corrupt timestamp
-    cannot fail a whole report.
+    the label after aggregation with :func:`hour_label`.
     """
     e = _col(epoch_seconds)
-    in_range = (e >= F.lit(FIRST_LABELLED_SECOND)) & (e <= F.lit(LAST_LABELLED_SECOND))
-    return F.when(in_range, e - F.pmod(e, F.lit(_SECONDS_PER_HOUR)))
+    return e - F.pmod(e, F.lit(_SECONDS_PER_HOUR))
 
 
 def hour_label(hour_start: Column | str) -> Column:
-    """Text label ``yyyy-MM-dd HH:00:00`` of an hour given in epoch seconds."""
+    """Text label ``yyyy-MM-dd HH:00:00`` of an hour given in epoch seconds.
+
+    Years after 9999 have a plus sign and more digits. An hour that no
+    datetime can hold (some 290,000 years away) is an error, not a lost row.
+    """
     s = _col(hour_start)
     ntz = F.timestamp_add("SECOND", s, F.expr(_EPOCH_NTZ))
     return F.date_format(ntz, HOUR_LABEL_FORMAT)
@@ -86,13 +86,12 @@ def hour_slot(epoch_seconds: Column | str) -> Column:
 def utc_date(epoch_seconds: Column | str) -> Column:
     """UTC calendar date of an instant in epoch seconds; null stays null.
 
-    An instant outside years 1 to 9999 gives null instead of an error, so one
-    corrupt timestamp cannot stop a stream.
+    An instant too far away for any date gives null instead of an error, so
+    that its row can still be stored.
     """
     e = _col(epoch_seconds)
-    in_range = (e >= F.lit(FIRST_LABELLED_SECOND)) & (e <= F.lit(LAST_LABELLED_SECOND))
     days = F.floor((e - F.pmod(e, F.lit(_SECONDS_PER_DAY))) / F.lit(_SECONDS_PER_DAY))
-    return F.when(in_range, F.date_from_unix_date(days.cast("int")))
+    return F.when(F.abs(days) <= F.lit(_LAST_DAY), F.date_from_unix_date(days.cast("int")))
 
 
 def parse_hour_slot(label: Column | str) -> Column:

@@ -35,7 +35,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     deduplication first. ``max_by`` runs as a partial aggregate per task
     before the shuffle by id.
     """
-    doc_id = F.coalesce(F.col("new_val.id"), F.col("old_val.id"))
+    doc_id = F.when(F.col("new_val").isNull(), F.col("old_val.id")).otherwise(F.col("new_val.id"))
     return (
         changes.select(doc_id.alias("id"), "change_seq", "new_val")
         .where(F.col("id").isNotNull() & F.col("change_seq").isNotNull())

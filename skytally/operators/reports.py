@@ -80,15 +80,11 @@ def top_countries(obs: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def hour_counts(obs: DataFrame) -> DataFrame:
-    """Rows per hour start (epoch seconds), before labelling.
-
-    Timestamps with no hour label (outside years 1 to 9999) are left out.
-    """
+    """Rows per hour start (epoch seconds), before labelling."""
     return (
         with_timestamp(obs)
         .groupBy(epoch_hour_start("timestamp").alias("hour_start_epoch"))
         .agg(F.count(F.lit(1)).alias("flights_per_hour"))
-        .where(F.col("hour_start_epoch").isNotNull())
     )
 
 
@@ -99,7 +95,8 @@ def hourly_trend(obs: DataFrame) -> DataFrame:
 
 def hourly_counts(obs: DataFrame) -> DataFrame:
     """Observations per UTC clock hour, labelled, in hour order; no empty hours."""
-    return hourly_trend(obs).orderBy("hour_slot")
+    in_order = hour_counts(obs).orderBy("hour_start_epoch")
+    return in_order.select(hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour")
 
 
 def parsed_trend(trend: DataFrame) -> DataFrame:
@@ -182,7 +179,6 @@ def country_hourly_counts(obs: DataFrame) -> DataFrame:
         with_timestamp(obs)
         .groupBy("origin_country", epoch_hour_start("timestamp").alias("hour_start_epoch"))
         .agg(F.count(F.lit(1)).alias("flights_per_hour"))
-        .where(F.col("hour_start_epoch").isNotNull())
         .select("origin_country", hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour")
     )
 
@@ -202,8 +198,7 @@ def daily_top_countries(obs: DataFrame, k: int = TOP_K) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy("obs_date").orderBy(*ranking_order()))
     return (
-        daily.where(F.col("obs_date").isNotNull())
-        .select("*", rank.cast("int").alias("rank"))
+        daily.select("*", rank.cast("int").alias("rank"))
         .where(F.col("rank") <= k)
         .select("obs_date", "rank", "origin_country", "total_flights", "avg_speed")
     )
@@ -216,7 +211,6 @@ def hourly_mean_velocity(obs: DataFrame) -> DataFrame:
         .where(F.col("timestamp").isNotNull())
         .groupBy(epoch_hour_start("timestamp").alias("hour_start_epoch"))
         .agg(F.count(F.lit(1)).alias("observations"), F.avg("velocity").alias("avg_speed"))
-        .where(F.col("hour_start_epoch").isNotNull())
         .select(hour_label("hour_start_epoch").alias("hour_slot"), "observations", "avg_speed")
         .orderBy("hour_slot")
     )

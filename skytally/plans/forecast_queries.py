@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import parse_hour_slot
 from skytally.operators import forecast, reports
-from skytally.plans.report_queries import HOUR_LABEL_SQL, LABELLED_TIME_PREDICATE, observations
+from skytally.plans.report_queries import HOUR_LABEL_SQL, TIMED_PREDICATE, observations
 from skytally.schemas import TREND_SCHEMA, require_columns
 from skytally.sources.csv_reports import read_report_csv
 from skytally.session import checkpoint_root, work_dir
@@ -170,7 +170,7 @@ FROM ({_line_sql(indexed_sql)}) f
 
 TREND_SQL = f"""
 SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour
-FROM flight_observations WHERE {LABELLED_TIME_PREDICATE} GROUP BY 1
+FROM flight_observations WHERE {TIMED_PREDICATE} GROUP BY 1
 """
 
 HOUR_INDEX_SQL = _indexed_sql(TREND_SQL)
@@ -212,7 +212,7 @@ FORECAST_LINEAR_BY_COUNTRY_SQL = f"""
 WITH t AS (
   SELECT origin_country, {HOUR_LABEL_SQL} AS hour_slot, count(*) AS y
   FROM flight_observations
-  WHERE {LABELLED_TIME_PREDICATE} AND origin_country IS NOT NULL
+  WHERE {TIMED_PREDICATE} AND origin_country IS NOT NULL
   GROUP BY 1, 2
 ), i AS (
   SELECT origin_country, y, row_number() OVER (PARTITION BY origin_country ORDER BY hour_slot) - 1 AS x FROM t

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import forecast, reports, snapshots
-from skytally.plans.report_queries import FINITE_VELOCITY_PREDICATE, HOUR_LABEL_SQL, LABELLED_TIME_PREDICATE
+from skytally.plans.report_queries import FINITE_VELOCITY_PREDICATE, HOUR_LABEL_SQL, TIMED_PREDICATE
 from skytally.sources.tables import read_table, spread_rows
 
 
@@ -234,12 +234,12 @@ FROM stats ORDER BY total_flights DESC, origin_country ASC NULLS LAST LIMIT 10
 """
 
 SNAPSHOT_HOURLY_COUNTS_SQL = f"""{_OBSERVATIONS_CTE}
-SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour FROM obs WHERE {LABELLED_TIME_PREDICATE}
+SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour FROM obs WHERE {TIMED_PREDICATE}
 GROUP BY 1 ORDER BY 1
 """
 
 SNAPSHOT_FORECAST_LINEAR_SQL = f"""{_OBSERVATIONS_CTE},
-t AS (SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS y FROM obs WHERE {LABELLED_TIME_PREDICATE} GROUP BY 1),
+t AS (SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS y FROM obs WHERE {TIMED_PREDICATE} GROUP BY 1),
 i AS (SELECT row_number() OVER (ORDER BY hour_slot) - 1 AS x, y FROM t),
 f AS (SELECT count(*) AS n,
              CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(y, x) END AS slope,

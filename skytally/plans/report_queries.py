@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import reports
+from skytally.operators import reports, sql_views
 from skytally.schemas import require_columns
 from skytally.sources.tables import read_table, table_path
 
@@ -66,6 +66,11 @@ def country_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.country_counts(observations(spark, root))
 
 
+def rows_kept_by_view(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the observations in each of the two cleaned SQL views."""
+    return sql_views.rows_kept_by_view(observations(spark, root))
+
+
 def positions(spark: SparkSession, root: str) -> DataFrame:
     """Every known position with the observation id."""
     return reports.positions(observations(spark, root))
@@ -110,8 +115,7 @@ def hourly_mean_velocity(spark: SparkSession, root: str) -> DataFrame:
 FINITE_VELOCITY_PREDICATE = "velocity IS NOT NULL AND NOT isnan(velocity) AND NOT isinf(velocity)"
 HOUR_LABEL_SQL = "strftime(make_timestamp(\"timestamp\" * 1000000), '%Y-%m-%d %H:00:00')"
 UTC_DATE_SQL = "CAST(make_timestamp(\"timestamp\" * 1000000) AS DATE)"
-# Timestamps that have an hour label and a date: years 1 to 9999.
-LABELLED_TIME_PREDICATE = '"timestamp" BETWEEN -62135596800 AND 253402300799'
+TIMED_PREDICATE = '"timestamp" IS NOT NULL'
 POSITION_PREDICATE = (
     "latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)"
 )
@@ -140,7 +144,7 @@ LIMIT 10
 HOURLY_COUNTS_SQL = f"""
 SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour
 FROM flight_observations
-WHERE {LABELLED_TIME_PREDICATE}
+WHERE {TIMED_PREDICATE}
 GROUP BY 1
 ORDER BY 1
 """
@@ -163,7 +167,7 @@ SELECT count(*) AS rows,
        count(origin_country) AS with_country,
        count(DISTINCT origin_country) AS countries,
        count(DISTINCT "timestamp") AS timestamps,
-       count(DISTINCT CASE WHEN {LABELLED_TIME_PREDICATE} THEN {HOUR_LABEL_SQL} END) AS hours
+       count(DISTINCT CASE WHEN {TIMED_PREDICATE} THEN {HOUR_LABEL_SQL} END) AS hours
 FROM flight_observations
 """
 
@@ -195,7 +199,7 @@ FROM flight_observations
 COUNTRY_HOURLY_COUNTS_SQL = f"""
 SELECT origin_country, {HOUR_LABEL_SQL} AS hour_slot, count(*) AS flights_per_hour
 FROM flight_observations
-WHERE {LABELLED_TIME_PREDICATE}
+WHERE {TIMED_PREDICATE}
 GROUP BY 1, 2
 """
 
@@ -208,7 +212,7 @@ FROM (
   FROM (
     SELECT {UTC_DATE_SQL} AS obs_date, origin_country, count(*) AS total_flights, avg(velocity) AS avg_speed
     FROM flight_observations
-    WHERE {FINITE_VELOCITY_PREDICATE} AND {LABELLED_TIME_PREDICATE}
+    WHERE {FINITE_VELOCITY_PREDICATE} AND {TIMED_PREDICATE}
     GROUP BY 1, 2
   ) d
 ) r
@@ -218,7 +222,7 @@ WHERE rank <= 10
 HOURLY_MEAN_VELOCITY_SQL = f"""
 SELECT {HOUR_LABEL_SQL} AS hour_slot, count(*) AS observations, avg(velocity) AS avg_speed
 FROM flight_observations
-WHERE {LABELLED_TIME_PREDICATE} AND {FINITE_VELOCITY_PREDICATE}
+WHERE {TIMED_PREDICATE} AND {FINITE_VELOCITY_PREDICATE}
 GROUP BY 1
 ORDER BY 1
 """
@@ -236,3 +240,12 @@ UNION ALL
 SELECT 'trend', CAST(NULL AS VARCHAR), hour_slot, flights_per_hour, CAST(NULL AS DOUBLE)
 FROM ({HOURLY_COUNTS_SQL}) t
 """
+
+ROWS_KEPT_BY_VIEW_SQL = f"""
+SELECT origin_country,
+       count(*) FILTER (WHERE {FINITE_VELOCITY_PREDICATE}) AS velocity_rows,
+       count("timestamp") AS time_rows
+FROM flight_observations
+GROUP BY origin_country
+HAVING velocity_rows + time_rows > 0
+"""

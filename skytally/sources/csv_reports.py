@@ -29,14 +29,16 @@ def write_report_csv(
     """Overwrite the CSV report at ``path`` as a single part file.
 
     A report is already aggregated (tens to thousands of rows), so gathering
-    it into one task is cheap; the global sort then a one-partition coalesce
-    keep the rows in report order. ``columns`` picks the written columns
-    after sorting, so a sort key such as a rank need not be written.
+    it into one task is cheap, and sorting there keeps the rows in report
+    order. ``columns`` picks the written columns after sorting, so a sort key
+    such as a rank need not be written.
     """
-    out = df.orderBy(*order_by) if order_by else df
+    out = df.coalesce(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     if columns:
         out = out.select(*columns)
-    out.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 # Marker the reader reports for an unquoted empty field. It differs from the
@@ -46,12 +48,13 @@ _READ_NULL_MARKER = "\ue000"
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV report with its declared schema; the header line is skipped."""
+    """Read a CSV report with its declared schema; values may contain line breaks."""
     return (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
         .option("nullValue", _READ_NULL_MARKER)
         .option("enforceSchema", "false")
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )

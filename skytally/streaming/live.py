@@ -107,14 +107,12 @@ def hourly_count_state(obs: DataFrame) -> DataFrame:
 
 
 def label_hours(counts: DataFrame) -> DataFrame:
-    """Hour labels of the running counts; timestamps with no label are left out.
+    """Hour labels of the running counts.
 
     A published view is several part files, so readers order it themselves
     (by ``hour_slot``); sorting on every trigger would buy nothing.
     """
-    return counts.where(F.col("hour_start_epoch").isNotNull()).select(
-        hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour"
-    )
+    return counts.select(hour_label("hour_start_epoch").alias("hour_slot"), "flights_per_hour")
 
 
 def country_stats_state(obs: DataFrame) -> DataFrame:

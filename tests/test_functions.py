@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from skytally import functions as fn
@@ -40,9 +42,19 @@ def test_hour_slot_including_negative_epochs(spark):
     ]
 
 
-def test_hour_slot_bounds(spark):
-    values = [fn.columns.LAST_LABELLED_SECOND, fn.columns.LAST_LABELLED_SECOND + 1, fn.columns.FIRST_LABELLED_SECOND]
-    assert _one(spark, fn.hour_slot("x"), values, "BIGINT") == ["9999-12-31 23:00:00", None, "0001-01-01 00:00:00"]
+# 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC, the instants that Python's datetime can hold.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def test_hour_slot_of_far_years(spark):
+    values = [LAST_SECOND, LAST_SECOND + 1, FIRST_SECOND]
+    assert _one(spark, fn.hour_slot("x"), values, "BIGINT") == ["9999-12-31 23:00:00", "+10000-01-01 00:00:00", "0001-01-01 00:00:00"]
+
+
+def test_an_hour_that_no_datetime_holds_is_an_error_but_its_date_is_null(spark):
+    with pytest.raises(Exception, match="OVERFLOW|overflow"):
+        _one(spark, fn.hour_slot("x"), [9 * 10**18], "BIGINT")
+    assert _one(spark, fn.utc_date("x"), [9 * 10**18], "BIGINT") == [None]
 
 
 def test_utc_date(spark):
@@ -77,7 +89,7 @@ def test_labels_and_dates_match_python_datetime(spark):
     import random
 
     rng = random.Random(7)
-    lo, hi = fn.columns.FIRST_LABELLED_SECOND, fn.columns.LAST_LABELLED_SECOND
+    lo, hi = FIRST_SECOND, LAST_SECOND
     values = [rng.randint(lo, hi) for _ in range(2000)] + [rng.randint(-10**9, 4 * 10**9) for _ in range(1000)] + [lo, hi, 0, -1]
     df = spark.createDataFrame([(v,) for v in values], "x BIGINT")
     got = df.select("x", fn.hour_slot("x").alias("h"), fn.utc_date("x").alias("d")).collect()

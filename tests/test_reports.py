@@ -156,10 +156,12 @@ def test_mean_is_not_nan(obs):
     assert all(not math.isnan(r.avg_speed) for r in R.country_stats(obs).collect())
 
 
-def test_unlabelled_timestamps_do_not_fail_hourly_reports(spark):
-    # A made-up corrupt timestamp far beyond year 9999 next to a normal one.
-    data = [("1", None, "CS", "Aland", 0.0, 0.0, 1.0, False, 9000000000000000000), ("2", None, "CS", "Aland", 0.0, 0.0, 1.0, False, 1700000000)]
+def test_timestamps_in_milliseconds_are_counted_in_their_own_hour(spark):
+    # A made-up timestamp in milliseconds, read as seconds, next to a normal one.
+    data = [(str(i), None, "CS", "Aland", 0.0, 0.0, 1.0, False, t) for i, t in enumerate([1760000000000, 1700000000])]
     obs = spark.createDataFrame(data, OBSERVATION_SCHEMA)
-    assert [tuple(r) for r in R.hourly_counts(obs).collect()] == [("2023-11-14 22:00:00", 1)]
-    assert [tuple(r)[1:] for r in R.country_hourly_counts(obs).collect()] == [("2023-11-14 22:00:00", 1)]
-    assert R.row_counts(obs).collect()[0].hours == 1
+    expected = {("+57742-03-07 08:00:00", 1), ("2023-11-14 22:00:00", 1)}
+    assert {tuple(r) for r in R.hourly_counts(obs).collect()} == expected
+    assert {tuple(r)[1:] for r in R.country_hourly_counts(obs).collect()} == expected
+    assert R.row_counts(obs).collect()[0].hours == 2
+    assert R.with_obs_date(obs).where("obs_date IS NULL").isEmpty()

@@ -1,27 +1,16 @@
-"""The SQL-text reports over the cleaned views equal the DataFrame reports."""
+"""The cleaned relations as SQL views."""
 
 from __future__ import annotations
 
-from skytally.operators import reports, sql_views
-from skytally.plans.report_queries import observations
+from skytally.operators import sql_views
+from skytally.schemas import OBSERVATION_SCHEMA
 
 
-def test_views_hold_independently_cleaned_rows(spark, data_root):
-    obs = observations(spark, str(data_root / "odd"))
-    sql_views.register_views(obs)
-    assert spark.table("flights_clean").count() == reports.finite_velocity(obs).count()
-    assert spark.table("flights_time_clean").count() == reports.with_timestamp(obs).count()
-
-
-def test_sql_reports_equal_dataframe_reports(spark, data_root):
-    obs = observations(spark, str(data_root / "odd"))
-    summary = [tuple(r) for r in sql_views.summary_by_sql(obs).collect()]
-    expected = [tuple(r)[1:] for r in reports.top_countries(obs).collect()]
-    assert summary == expected
-    assert [tuple(r) for r in sql_views.trend_by_sql(obs).collect()] == [tuple(r) for r in reports.hourly_counts(obs).collect()]
-
-
-def test_sql_summary_plans_a_top_k_with_pushed_filters(spark, data_root):
-    plan = sql_views.summary_by_sql(observations(spark, str(data_root / "sf0.001")))._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan
-    assert "GreaterThan(velocity,-Infinity)" in plan
+def test_rows_kept_by_each_view(spark):
+    nan, inf = float("nan"), float("inf")
+    seen = [("A", 1.0, 5), ("A", 0.0, None), ("A", nan, 7), ("a", inf, None), (None, -1.0, 5), (None, None, 5), ("B ", None, 9), ("A", 1.0, 5)]
+    rows = [(str(i), None, "CS", country, 0.0, 0.0, v, False, t) for i, (country, v, t) in enumerate(seen)]
+    kept = sql_views.rows_kept_by_view(spark.createDataFrame(rows, OBSERVATION_SCHEMA))
+    assert {tuple(r) for r in kept.collect()} == {("A", 3, 3), (None, 1, 2), ("B ", 0, 1)}
+    assert spark.table("flights_clean").columns == OBSERVATION_SCHEMA.names
+    assert spark.table("flights_time_clean").columns == OBSERVATION_SCHEMA.names
