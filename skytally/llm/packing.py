@@ -39,15 +39,14 @@ PIECE_SCHEMA = (
 class WordIds(dict):
     """Ids of white-space separated words as little-endian 32-bit integers, each encoded once while it is remembered."""
 
-    #: A word that is one token and stands between others when many are encoded at once.
-    BETWEEN = "\x01"
-
     def __init__(self, model: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        (self.between,) = self.tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
+        #: Ids that end a run of letters, a number or a run of other characters.
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         super().__init__()
 
     def learn(self, texts: list[str]) -> None:
@@ -59,28 +58,45 @@ class WordIds(dict):
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
             new = list(words)
-        for begin in range(0, len(new), 10_000):
-            part = new[begin : begin + 10_000]
-            joined = f" {self.BETWEEN} ".join([*part, ""])
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.between).tolist()
-            ids, start = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self[word] = ids[4 * start : 4 * end]
-                start = end + 1
+        runs = {w: _runs(w) for w in new}
+        self._learn_each([w for w in new if not runs[w]])
+        plain = [w for w in new if runs[w]]
+        for begin in range(0, len(plain), 10_000):
+            part = plain[begin : begin + 10_000]
+            # Encoding many words as one text is several times faster; their runs tell where each one ends.
+            (encoded,) = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            last = np.cumsum([runs[w] for w in part]) - 1
+            if len(ends) != last[-1] + 1:  # lower-casing has split a word into more runs
+                self._learn_each(part)
+                continue
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(part, ends[last].tolist(), strict=True):
+                self[word] = packed[4 * start : 4 * end]
+                start = end
+
+    def _learn_each(self, words: list[str]) -> None:
+        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self[word] = _packed(encoded.ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text that was learned: the same as encoding it at once, as no token spans white space."""
         return b"".join(map(self.__getitem__, text.split()))
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text. Texts with characters that split() or the word between treats differently are encoded whole."""
-        whole = [any(c in t for c in (*_NOT_SPACE, self.BETWEEN)) for t in texts]
+        """Ids of each text. Those with characters that split() takes for white space and the tokenizer does not are encoded whole."""
+        whole = [any(c in t for c in _NOT_SPACE) for t in texts]
         self.learn([t for t, odd in zip(texts, whole, strict=True) if not odd])
         for text, odd in zip(texts, whole, strict=True):
             yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids) if odd else self.encode(text)
 
 
+def _runs(word: str) -> int:
+    """1 for letters only, 2 for letters and a closing mark, 0 for any other word."""
+    return 1 if word.isalpha() else 2 if word[-1] in ".,;:!?" and word[:-1].isalpha() else 0
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

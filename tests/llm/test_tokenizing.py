@@ -70,3 +70,10 @@ def test_closest_fill_is_the_best_sum(seed):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id int, text string")
     assert pack_documents(none).count() == encode_texts(none).count() == 0
+
+
+def test_words_that_lower_casing_splits_are_encoded_right(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "plain İstanbul ΑΣ, words. İ! été it's"
+    (row,) = pack_documents(spark.createDataFrame([(1, text)], "doc_id int, text string"), capacity=4096).where("start = 0").collect()
+    assert row.doc_tokens == len(library.encode(text, add_special_tokens=False).ids) + 1
