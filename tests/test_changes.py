@@ -41,6 +41,11 @@ def _current(df):
     return sorted((r.id, r.timestamp) for r in df.collect())
 
 
+def test_an_update_to_a_document_without_id_is_ignored(spark):
+    feed = [(1, None, _doc("a", "Aland", 1), T0), (2, _doc("a", "Aland", 1), _doc(None, "Aland", 2), T0)]
+    assert _current(changes.apply_change_feed(spark.createDataFrame(feed, CHANGE_EVENT_SCHEMA))) == [("a", 1)]
+
+
 def test_batch_replay(spark):
     feed = spark.createDataFrame(FEED, CHANGE_EVENT_SCHEMA)
     assert _current(changes.apply_change_feed(feed)) == [("a", 10), ("c", 30), ("d", 40)]

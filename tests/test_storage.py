@@ -10,6 +10,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.operators import snapshots
 from skytally.plans import jobs
@@ -210,3 +211,12 @@ def test_spread_follows_input_size(spark, tmp_path):
     assert spread_rows(narrow, min_partitions=8, bytes_per_task=10**12).rdd.getNumPartitions() == 1
     in_memory = spark.createDataFrame([(1,)], "a INT").coalesce(1)
     assert spread_rows(in_memory, min_partitions=8).rdd.getNumPartitions() == 1
+
+
+def test_csv_values_with_line_breaks_survive_in_report_order(spark, tmp_path):
+    # Made-up names that need quoting.
+    rows = [(1, "Two\nlines"), (2, ' "Quoted", padded '), (3, None), (4, "")]
+    schema = StructType.fromDDL("n INT, name STRING")
+    path = str(tmp_path / "report")
+    write_report_csv(spark.createDataFrame(rows, schema).repartition(4), path, order_by=[F.desc("n")])
+    assert [tuple(r) for r in read_report_csv(spark, path, schema).collect()] == rows[::-1]
