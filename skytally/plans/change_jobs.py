@@ -2,15 +2,15 @@
 
 The copy is a sequence of Parquet versions under one folder:
 
-    <target>/docs/version=<n>/   the documents after run n
-    <target>/applied/            one row per run: version, last change_seq
-
-A run reads the latest version and the feed past the last applied
-``change_seq``, takes the last message per document id among the new
-messages, and writes version n+1 as (old documents whose id has no new
-message) plus (new documents that are not deletes). The applied row is
-written after the version, so a run that stops half-way is simply redone:
-it rewrites the same version from the same inputs. Old versions are kept
+    <target>/latest/version=<n>/   the last change of each document after run n
+    <target>/runs/                 one row per run: version, last change_seq
+
+Deleted documents stay in it with the ``change_seq`` of their deletion. So a
+run can be given any messages in any order: one that is older than what its
+document already has changes nothing, and one that arrives late but is its
+document's youngest is applied. A run writes version n+1 as (documents without a
+younger message) plus (documents with one). Its row in ``runs`` is written after the
+version, so a run that stops half-way is simply redone. Old versions are kept
 for readers still using them; removing them is left to the operator.
 """
 
@@ -20,12 +20,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skytally.operators import changes
 from skytally.schemas import OBSERVATION_SCHEMA, OBSERVATION_TABLE_COLUMNS
 from skytally.sources.tables import table_exists
 
+_LATEST_SCHEMA = StructType(
+    [StructField("id", StringType()), StructField("change_seq", LongType()), StructField("doc", OBSERVATION_SCHEMA)]
+)
 _APPLIED_SCHEMA = StructType([StructField("version", LongType()), StructField("last_change_seq", LongType())])
 
 
@@ -39,7 +42,7 @@ class AppliedState:
 
 def applied_state(spark: SparkSession, target: str) -> AppliedState:
     """Where the copy at ``target`` stands (version 0 and no change when new)."""
-    path = f"{target}/applied"
+    path = f"{target}/runs"
     if not table_exists(spark, path):
         return AppliedState(0, None)
     row = (
@@ -53,52 +56,40 @@ def applied_state(spark: SparkSession, target: str) -> AppliedState:
     return AppliedState(int(row.version), None if row.seq is None else int(row.seq))
 
 
-def current_documents(spark: SparkSession, target: str) -> DataFrame:
-    """The documents of the latest version (empty before the first run)."""
-    state = applied_state(spark, target)
-    if state.version == 0:
-        return spark.createDataFrame([], OBSERVATION_SCHEMA)
-    return spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{target}/docs/version={state.version}")
+def _latest(spark: SparkSession, target: str, version: int) -> DataFrame:
+    """The last change of each document in a version (none in version 0)."""
+    if version == 0:
+        return spark.createDataFrame([], _LATEST_SCHEMA)
+    return spark.read.schema(_LATEST_SCHEMA).parquet(f"{target}/latest/version={version}")
 
 
-# Changed ids up to this many are broadcast to the anti join (ids are short
-# strings, so this stays well under a hundred megabytes); beyond it both
-# sides are shuffled by id.
-BROADCAST_CHANGED_IDS = 1_000_000
+def current_documents(spark: SparkSession, target: str) -> DataFrame:
+    """The documents of the latest version (empty before the first run)."""
+    latest = _latest(spark, target, applied_state(spark, target).version)
+    return latest.where(F.col("doc").isNotNull()).select(*[F.col(f"doc.{c}").alias(c) for c in OBSERVATION_TABLE_COLUMNS])
 
 
-def apply_changes(feed: DataFrame, target: str, broadcast_limit: int = BROADCAST_CHANGED_IDS) -> AppliedState:
-    """Apply every message of ``feed`` past the last applied one; return the new state.
+def apply_changes(feed: DataFrame, target: str) -> AppliedState:
+    """Apply the messages of ``feed`` that are younger than their documents; return the new state.
 
-    The merge is a left anti join of the current documents with the ids that
-    changed, plus the surviving new documents. The number of changed ids is
-    counted first (in the same one-row aggregate as the last change): when
-    it is at most ``broadcast_limit`` the ids are broadcast and the document
-    copy is only scanned, not shuffled; otherwise both sides are shuffled by
-    id. A run with no new messages writes nothing.
+    ``feed`` may hold only what arrived since the last run, or also messages
+    applied before. A run with nothing new writes nothing.
     """
     spark = feed.sparkSession
     state = applied_state(spark, target)
-    new = feed if state.last_change_seq is None else feed.where(F.col("change_seq") > state.last_change_seq)
-    latest = changes.latest_changes(new).persist()
+    stored = _latest(spark, target, state.version)
+    known = stored.select("id", F.col("change_seq").alias("known_seq"))
+    younger = F.col("known_seq").isNull() | (F.col("change_seq") > F.col("known_seq"))
+    new = changes.latest_changes(feed).join(known, "id", "left").where(younger).drop("known_seq").persist()
     try:
-        summary = latest.agg(F.max("change_seq").alias("last"), F.count(F.lit(1)).alias("ids")).collect()[0]
-        last_seq = summary["last"]
+        last_seq = new.agg(F.max("change_seq")).collect()[0][0]
         if last_seq is None:
             return state
-        changed_ids = latest.select("id")
-        if summary["ids"] <= broadcast_limit:
-            changed_ids = F.broadcast(changed_ids)
-        current = current_documents(spark, target)
-        kept = current.join(changed_ids, on="id", how="left_anti")
-        upserts = latest.where(F.col("doc").isNotNull()).select(
-            *[F.col(f"doc.{c}").alias(c) for c in OBSERVATION_TABLE_COLUMNS]
-        )
-        version = state.version + 1
-        kept.unionByName(upserts).write.mode("overwrite").parquet(f"{target}/docs/version={version}")
-        spark.createDataFrame([(version, int(last_seq))], _APPLIED_SCHEMA).write.mode("append").parquet(
-            f"{target}/applied"
-        )
-        return AppliedState(version, int(last_seq))
+        applied = AppliedState(state.version + 1, max(int(last_seq), state.last_change_seq or int(last_seq)))
+        merged = stored.join(new.select("id"), "id", "left_anti").unionByName(new)
+        merged.write.mode("overwrite").parquet(f"{target}/latest/version={applied.version}")
+        row = spark.createDataFrame([(applied.version, applied.last_change_seq)], _APPLIED_SCHEMA)
+        row.write.mode("append").parquet(f"{target}/runs")
+        return applied
     finally:
-        latest.unpersist()
+        new.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators import changes
 from skytally.plans import change_jobs
@@ -27,6 +28,15 @@ def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return change_jobs.current_documents(spark, target)
 
 
+def apply_change_feed_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Current documents after three runs that each get a third of the messages, so that many arrive late."""
+    target = work_dir(spark, "documents")
+    feed = change_events(spark, root)
+    for part in (2, 0, 1):
+        change_jobs.apply_changes(feed.where(F.pmod("change_seq", F.lit(3)) == part), target)
+    return change_jobs.current_documents(spark, target)
+
+
 CHANGE_NEW_VALUES_SQL = """
 SELECT change_seq, received_at, new_val.id, new_val.icao24, new_val.callsign, new_val.origin_country,
        new_val.longitude, new_val.latitude, new_val.velocity, new_val.on_ground, new_val."timestamp"
@@ -36,9 +46,9 @@ WHERE new_val IS NOT NULL
 
 APPLY_CHANGE_FEED_SQL = """
 WITH m AS (
-  SELECT coalesce(new_val.id, old_val.id) AS doc_id, change_seq, new_val
+  SELECT CASE WHEN new_val IS NULL THEN old_val.id ELSE new_val.id END AS doc_id, change_seq, new_val
   FROM change_events
-  WHERE coalesce(new_val.id, old_val.id) IS NOT NULL AND change_seq IS NOT NULL
+  WHERE doc_id IS NOT NULL AND change_seq IS NOT NULL
 ), last AS (
   SELECT doc_id, max(change_seq) AS change_seq FROM m GROUP BY doc_id
 )

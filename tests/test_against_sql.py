@@ -44,6 +44,7 @@ CASES = {
     "forecast_linear_by_country": (fq.forecast_linear_by_country, fq.FORECAST_LINEAR_BY_COUNTRY_SQL, False),
     "change_new_values": (cq.change_new_values, cq.CHANGE_NEW_VALUES_SQL, False),
     "apply_change_feed": (cq.apply_change_feed, cq.APPLY_CHANGE_FEED_SQL, False),
+    "apply_change_feed_incremental": (cq.apply_change_feed_incremental, cq.APPLY_CHANGE_FEED_SQL, False),
     "replace_summary": (sq.replace_summary, rq.REPLACE_SUMMARY_SQL, False),
     "replace_trend": (sq.replace_trend, rq.REPLACE_TREND_SQL, False),
     "summary_csv_roundtrip": (sq.summary_csv_roundtrip, rq.REPLACE_SUMMARY_SQL, True),

@@ -51,14 +51,23 @@ def test_batch_replay(spark):
     assert _current(changes.apply_change_feed(feed)) == [("a", 10), ("c", 30), ("d", 40)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
 @pytest.mark.parametrize("cuts", [[], [4], [2, 5, 8], [3, 6, 9, 10]])
-def test_incremental_runs_equal_batch(spark, tmp_path, cuts, broadcast_limit):
+def test_incremental_runs_equal_batch(spark, tmp_path, cuts):
     feed = spark.createDataFrame(FEED, CHANGE_EVENT_SCHEMA)
     target = str(tmp_path / uuid.uuid4().hex)
     for cut in cuts + [10]:
-        change_jobs.apply_changes(feed.where(F.col("change_seq") <= cut), target, broadcast_limit=broadcast_limit)
-    state = change_jobs.apply_changes(feed, target, broadcast_limit=broadcast_limit)
+        change_jobs.apply_changes(feed.where(F.col("change_seq") <= cut), target)
+    state = change_jobs.apply_changes(feed, target)
+    assert state.last_change_seq == 10
+    assert _current(change_jobs.current_documents(spark, target)) == [("a", 10), ("c", 30), ("d", 40)]
+
+
+@pytest.mark.parametrize("runs", [[[10, 8, 5], [7, 4, 6, 9], [3, 2, 1]], [[7], [3, 10], [8, 1, 2], [4, 5, 6, 9]]])
+def test_messages_may_arrive_late_and_in_any_order(spark, tmp_path, runs):
+    feed = spark.createDataFrame(FEED, CHANGE_EVENT_SCHEMA)
+    target = str(tmp_path / "docs")
+    for run in runs:
+        state = change_jobs.apply_changes(feed.where(F.col("change_seq").isin(run)), target)
     assert state.last_change_seq == 10
     assert _current(change_jobs.current_documents(spark, target)) == [("a", 10), ("c", 30), ("d", 40)]
 
