@@ -26,7 +26,7 @@ from skytally.schemas import (
     require_columns,
 )
 from skytally.sources.csv_reports import read_report_csv, write_report_csv
-from skytally.sources.tables import append_table, ensure_table, replace_table, spread_rows
+from skytally.sources.tables import RUN_PARTITION, append_table, ensure_table, replace_table, spread_rows
 
 # Partition column of the observation table.
 DATE_PARTITION = "obs_date"
@@ -59,6 +59,7 @@ def ingest_snapshots(
     observations_path: str,
     rejects_path: str,
     cap: int = snapshots.DEFAULT_CAP,
+    run: str | None = None,
 ) -> IngestResult:
     """Validate and flatten landed responses, append observations, quarantine rejects.
 
@@ -67,6 +68,7 @@ def ingest_snapshots(
     observation table is created when missing, an empty batch writes
     nothing, duplicates are kept, and rejected responses are appended to the
     quarantine table with reason and the first 300 characters of the body.
+    Ingesting the same rows again under the same ``run`` replaces what it wrote.
     """
     spark = landed.sparkSession
     decoded = snapshots.decode_snapshots(spread_rows(landed), cap=cap).persist(StorageLevel.MEMORY_AND_DISK)
@@ -77,13 +79,13 @@ def ingest_snapshots(
         appended = 0
         if not new_rows.isEmpty():
             counter = Observation("ingest")
-            append_table(new_rows.observe(counter, F.count(F.lit(1)).alias("rows")), observations_path, [DATE_PARTITION])
+            append_table(new_rows.observe(counter, F.count(F.lit(1)).alias("rows")), observations_path, [DATE_PARTITION], run)
             appended = int(counter.get["rows"])
         refused = snapshots.rejects(decoded)
         rejected = 0
         if not refused.isEmpty():
             counter = Observation("rejects")
-            append_table(refused.observe(counter, F.count(F.lit(1)).alias("rows")), rejects_path)
+            append_table(refused.observe(counter, F.count(F.lit(1)).alias("rows")), rejects_path, run=run)
             rejected = int(counter.get["rows"])
         return IngestResult(observations_path, rejects_path, appended, rejected)
     finally:
@@ -95,7 +97,8 @@ def copy_observations(source: DataFrame, target_path: str) -> None:
 
     Fails if something is already stored there; nothing is overwritten.
     """
-    reports.with_obs_date(source).write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(target_path)
+    copied = reports.with_obs_date(source).withColumn(RUN_PARTITION, F.lit("copy"))
+    copied.write.mode("errorifexists").partitionBy(DATE_PARTITION, RUN_PARTITION).parquet(target_path)
 
 
 def append_observations(new_obs: DataFrame, target_path: str) -> None:

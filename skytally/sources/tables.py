@@ -8,9 +8,11 @@ inferred from the data.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.schemas import (
@@ -20,6 +22,9 @@ from skytally.schemas import (
     TREND_SCHEMA,
 )
 
+# Last partition column of tables that rows are appended to: who wrote them.
+RUN_PARTITION = "run"
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "snapshot_bodies": SNAPSHOT_BODY_SCHEMA,
     "flight_observations": OBSERVATION_SCHEMA,
@@ -94,12 +99,15 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     return True
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to the table at ``path``; existing files are never touched."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), run: str | None = None) -> None:
+    """Add rows to the table at ``path``, in folders ``run=<run>`` of their own.
+
+    Writing the same ``run`` again replaces its rows and no others, so a step
+    that is repeated after a failure leaves them once. Without ``run`` the name is new.
+    """
+    named = df.withColumn(RUN_PARTITION, F.lit(run or f"batch-{uuid.uuid4().hex}"))
+    writer = named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by, RUN_PARTITION).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -1,30 +1,23 @@
 """Continuous ingest of landed responses into the observation table.
 
-The landing table is read as a stream with its declared schema. Each new
-response goes through the same decode and flatten as batch ingest
-(:mod:`skytally.operators.snapshots`). Observations go to a Parquet file
-sink partitioned by UTC ``obs_date``; refused responses go to a quarantine
-file sink with their reason. File sinks commit each micro-batch in their
-``_spark_metadata`` log and the source offsets in the checkpoint, so every
-landed row is written exactly once across stops and restarts, and a bad
-response is just a reject row: nothing in the data can stop the stream.
-
-The two sinks are two queries over the same source, each with its own
-checkpoint; this keeps both exactly-once with plain Parquet, at the price of
-decoding each body once per sink. Decoding once into an intermediate
-Parquet log read by both sinks was measured and was slower: writing and
-reading the nested vectors costs about as much as the second decode.
+The landing table is read as a stream with its declared schema, and each
+micro-batch is ingested like a batch of its own
+(:func:`skytally.plans.jobs.ingest_snapshots`): decoded once, observations and
+refused responses appended to their tables. The rows of a micro-batch lie in
+folders named by the stream and the batch. When a micro-batch is repeated after a
+failure, it replaces just those, so every landed row is stored once, and
+batch jobs can write to the same tables before, after and meanwhile.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.operators import reports, snapshots
-from skytally.plans.jobs import DATE_PARTITION, with_new_ids
+from skytally.operators import snapshots
+from skytally.plans.jobs import ingest_snapshots
 from skytally.sources.landing import stream_landed
 from skytally.sources.tables import stream_table
 
@@ -34,20 +27,17 @@ INGEST_INTERVAL = "600 seconds"
 
 @dataclass
 class IngestStream:
-    """The two running queries of a continuous ingest and where they write."""
+    """The running query of a continuous ingest and where it writes."""
 
-    observations: StreamingQuery
-    rejects: StreamingQuery
+    query: StreamingQuery
     observations_path: str
     rejects_path: str
 
     def await_termination(self) -> None:
-        self.observations.awaitTermination()
-        self.rejects.awaitTermination()
+        self.query.awaitTermination()
 
     def stop(self) -> None:
-        self.observations.stop()
-        self.rejects.stop()
+        self.query.stop()
 
 
 def start_ingest_stream(
@@ -71,26 +61,14 @@ def start_ingest_stream(
         landed = stream_table(spark, landing_root, "snapshot_bodies", max_files_per_trigger=max_files_per_trigger)
     else:
         landed = stream_landed(spark, landing_root, landing_format, max_files_per_trigger)
-    decoded = snapshots.decode_snapshots(landed, cap=cap)
-    observed = reports.with_obs_date(with_new_ids(snapshots.flatten(decoded)))
-    refused = snapshots.rejects(decoded)
-
-    def start(df, path, name, partition_by=()):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .outputMode("append")
-            .queryName(f"{name}_{abs(hash(checkpoint_dir)) % 10**8}")
-        )
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-        return writer.start()
-
-    return IngestStream(
-        observations=start(observed, observations_path, "observations", [DATE_PARTITION]),
-        rejects=start(refused, rejects_path, "rejects"),
-        observations_path=observations_path,
-        rejects_path=rejects_path,
-    )
+    checkpoint = f"{checkpoint_dir}/ingest"
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        # The checkpoint names its stream for good; a new checkpoint is a new stream.
+        described = batch.sparkSession.read.schema("id string").json(f"{checkpoint}/metadata")
+        run = f"stream-{described.first().id}-{batch_id}"
+        ingest_snapshots(batch, observations_path, rejects_path, cap, run)
+
+    writer = landed.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    return IngestStream(writer.start(), observations_path, rejects_path)

@@ -32,7 +32,8 @@ def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     # With no input file no micro-batch runs and nothing is written.
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if isinstance(schema, str) else rows.select(*schema.names)
 
 
 def _run_complete(aggregate: DataFrame, label: str, schema: str, finish=None) -> DataFrame:

@@ -13,6 +13,7 @@ from skytally.schemas import SUMMARY_SCHEMA
 from skytally.sources.csv_reports import read_report_csv
 from skytally.sources.tables import stream_table
 from skytally.streaming import live
+from skytally.schemas import SNAPSHOT_BODY_SCHEMA
 from skytally.streaming.ingest import start_ingest_stream
 
 
@@ -50,3 +51,21 @@ def test_stream_ingest_feeds_live_views(spark, data_root, tmp_path):
     assert _rows(spark.read.parquet(counts_view), "origin_country", "count") == _rows(
         reports.country_counts(batch), "origin_country", "count"
     )
+
+
+def test_batch_and_stream_fill_one_table(spark, tmp_path):
+    # Made-up responses, one observation each, so that lost or repeated rows show.
+    def landed(n):
+        body = '{"time":%d,"states":[["a","b","C",0,0,1,2,0,false,3]]}' % n
+        return spark.createDataFrame([(n, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
+
+    table, rejects, folder = (str(tmp_path / name) for name in ("obs", "rejects", "landing"))
+    jobs.ingest_snapshots(landed(1), table, rejects)
+    for n in (2, 3, None):
+        if n:
+            landed(n).write.mode("append").parquet(folder)
+        start_ingest_stream(
+            spark, folder, table, rejects, str(tmp_path / "checkpoint"), interval=None, landing_format="parquet"
+        ).await_termination()
+    jobs.ingest_snapshots(landed(4), table, rejects)
+    assert sorted(r.timestamp for r in jobs.read_observation_table(spark, table).collect()) == [1, 2, 3, 4]
