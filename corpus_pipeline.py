@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised."""
+    """Keep documents whose language is recognised; all that have a letter if none has a ``lang`` to learn from."""
     return fit_language(docs).predict(docs).where("NOT rejected").select(*docs.columns)
 
 

@@ -90,21 +90,23 @@ class LanguageModel:
 
         ``score`` is the probability of the predicted language. Texts that are
         null or have no letter get ``und`` and score 0. They are ``rejected``, and
-        so is a prediction whose score is below ``LEAST_SCORE``. Columns of
-        ``docs`` with the names of new ones are replaced.
+        so is a prediction whose score is below ``LEAST_SCORE``. A model without
+        languages cannot judge a text: all get ``und`` and score 0, and only those
+        that are null or have no letter are rejected. Columns of ``docs`` with the
+        names of new ones are replaced.
         """
         by_value(__name__)
         languages, logits = self.languages, self.logits
 
         def make():
             def compute(texts: pa.Array) -> list[pa.Array]:
-                found, scores = [], []
+                found, scores, rejected = [], [], []
                 for value in texts:
-                    vector = text_vector(value.as_py()) if languages else None
-                    shares = None if vector is None else _softmax(vector @ logits)
+                    vector = text_vector(value.as_py())
+                    shares = _softmax(vector @ logits) if languages and vector is not None else None
                     found.append(UNKNOWN if shares is None else languages[int(shares.argmax())])
                     scores.append(0.0 if shares is None else float(shares.max()))
-                rejected = [s < LEAST_SCORE for s in scores]
+                    rejected.append(vector is None or (shares is not None and scores[-1] < LEAST_SCORE))
                 return [pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
 
             return compute
@@ -121,7 +123,8 @@ def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
 
     About ``rows`` documents are used, chosen by a hash of the id and dealt evenly
     to the languages. Only their hashed subword weights, of a fixed length at
-    most, come to the driver. Without any such document nothing is predicted.
+    most, come to the driver. Without any such document that has a letter, the model
+    has no languages.
     """
     by_value(__name__)
     usable = docs.where("lang IS NOT NULL").where(~is_held_out("doc_id"))
@@ -148,8 +151,10 @@ def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     vectors = [
         (u.values.to_numpy(), w.values.to_numpy()) for u, w in zip(table["used"], table["weights"], strict=True)
     ]
+    if not vectors:
+        return LanguageModel([], np.zeros((BUCKETS, 0)))
     targets = np.array([languages.index(lang) for lang in table["lang"].to_pylist()], int)
-    return LanguageModel(languages, train(vectors, targets, len(languages)) if vectors else np.zeros((BUCKETS, len(languages))))
+    return LanguageModel(languages, train(vectors, targets, len(languages)))
 
 
 def document_languages(spark, folder: str) -> DataFrame:

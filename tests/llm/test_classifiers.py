@@ -1,5 +1,6 @@
 import pytest
 
+from corpus_pipeline import drop_unknown_language
 from skytally.llm.language_id import fit_language
 from skytally.llm.toxicity import fit_toxicity
 from tests.llm.helpers import by_key, prose
@@ -22,6 +23,13 @@ def test_no_language_to_learn(spark):
     assert fit_language(docs.limit(0)).predict(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [[], [(7, "123", "aa"), (8, None, "bb"), (9, "?", "cc")]])
+def test_documents_stay_without_a_language_to_learn(spark, labelled):
+    docs = [(i, prose(i, 9), None) for i in range(20)] + [(*o, None) for o in ODD] + [(100 + i, t, x) for i, t, x in labelled]
+    kept = drop_unknown_language(spark, spark.createDataFrame(docs, "doc_id int, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
+
+
 @pytest.fixture(scope="module")
 def toxicity(spark):
     # Made-up insults stand for real ones.
