@@ -136,8 +136,8 @@ def align(a: dict, b: dict) -> dict:
 def main_region(wrapper: dict) -> list[str]:
     """Names of the elements that lead to the region with the main text.
 
-    That is the largest article or main element, if there is one; else the
-    innermost element that still has most of the text outside furniture.
+    That is the largest article or main element. Without one it is the whole
+    page, as all text outside furniture may belong to it.
     """
 
     def inside(node: dict, path: list[str]) -> Iterator[tuple[int, list[str]]]:
@@ -151,14 +151,7 @@ def main_region(wrapper: dict) -> list[str]:
 
     if marked := max(inside(wrapper, []), default=None, key=lambda found: found[0]):
         return marked[1]
-    path, node = [], wrapper
-    while True:
-        parts = [c for c in node["of"] if not is_furniture(c["name"])]
-        largest = max(parts, default=None, key=lambda c: c["size"])
-        holds = largest and "of" in largest and any("of" in c for c in largest["of"])
-        if not holds or largest.get("repeated") or largest["size"] <= 0.6 * sum(c["size"] for c in parts):
-            return path
-        path, node = [*path, largest["name"]], largest
+    return []
 
 
 def _blocks(node: list) -> Iterator[str]:

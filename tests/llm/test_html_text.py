@@ -27,5 +27,13 @@ def test_a_page_alone_and_deep_nesting():
     assert main_text("<div>" * 300 + "deep" + "</div>" * 300, None) == "deep"
 
 
+def test_text_beside_the_largest_element_stays(spark):
+    page = "<body><nav>Menu</nav><h1>Title {0}</h1><div><p>First {0}, much the longest of all</p><div><p>Second</p></div></div><p>Last {0}</p></body>"
+    pages = spark.createDataFrame([(i, f"http://h.test/{i}", page.format(i)) for i in range(6)], "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
+        i: f"Title {i}\nFirst {i}, much the longest of all\nSecond\nLast {i}" for i in range(6)
+    }
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
