@@ -37,8 +37,12 @@ BLOCKS = frozenset(
 VOID = frozenset(["hr"])
 #: An element of the first kind ends an open one of the kinds listed.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
-#: Elements that hold no main text.
+#: Elements that hold no main text, unless they enclose it.
 FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
+#: Those that never enclose it.
+MENUS = frozenset("button menu nav select".split())
+#: Elements that hold the main text, if a page has them.
+MAIN = frozenset(["article", "main"])
 #: Words in a class, id or role that mark furniture.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog disqus footer "
@@ -50,15 +54,15 @@ _TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)""",
     re.S | re.I,
 )
-_HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HINTS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 def parse(page: str) -> list:
-    """The page as a tree: an element is [name, children], a text a string; end tags left out are supplied.
+    """The page as a tree: an element is [tag, children, hints], a text a string; end tags left out are supplied.
 
-    A name is the tag, followed by the words of its class, id and role.
+    Hints are its classes, id and role in lower case.
     """
-    root: list = ["", []]
+    root: list = ["", [], []]
     stack = [root]
     for token in _TOKEN.finditer(page):
         if (text := token["text"]) is not None:
@@ -74,24 +78,81 @@ def parse(page: str) -> list:
                 stack[-1][1].append(" ")
             continue
         if token["end"]:
-            if any(node[0].split(".")[0] == tag for node in stack):
-                while stack.pop()[0].split(".")[0] != tag:
+            if any(node[0] == tag for node in stack):
+                while stack.pop()[0] != tag:
                     pass
             continue
         ended = ENDS.get(tag, {"p"})
-        while stack[-1][0].split(".")[0] in ended:
+        while stack[-1][0] in ended:
             stack.pop()
-        hints = {w.lower() for m in _HINTS.finditer(token["rest"]) for w in re.findall(r"[^\W\d_]+", m[1] or m[2] or m[3] or "")}
-        node = [".".join([tag, *sorted(hints)]), []]
+        hints = [h for m in _HINTS.finditer(token["rest"]) for h in (m[1] or m[2] or m[3] or "").lower().split()]
+        node = [tag, [], hints]
         stack[-1][1].append(node)
         if tag not in VOID:
             stack.append(node)
     return root
 
 
-def is_furniture(name: str) -> bool:
-    tag, *hints = name.split(".")
-    return tag in FURNITURE or (tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(hints))
+def is_furniture(node: list, in_article: bool) -> bool:
+    """Whether an element looks like furniture by its tag or hints.
+
+    In an article, and for headings and paragraphs, one word of a longer hint
+    says nothing: "related-work" can name a section.
+    """
+    tag, _, hints = node
+    if tag in FURNITURE:
+        return True
+    if tag in ("", "html", "body") or tag in MAIN:
+        return False
+    if not in_article and tag not in ("h1", "h2", "h3", "h4", "h5", "h6", "p"):
+        hints = [w for h in hints for w in re.findall(r"[^\W\d_]+", h)]
+    return not MARKS.isdisjoint(hints)
+
+
+def clear_furniture(root: list) -> list:
+    """The page with its furniture emptied.
+
+    What looks like furniture stays if it encloses the article, or most of the
+    text of the article or of a page without one.
+    """
+    sizes: dict[int, int] = {}
+    articles: list[tuple[int, bool, list[list]]] = []
+    outside = 0
+
+    def measure(node: list, above: list[list], hidden: bool, in_article: bool) -> int:
+        nonlocal outside
+        if node[0] in MENUS:
+            return 0
+        here = [*above, node] if not in_article else above
+        hidden = hidden or is_furniture(node, in_article)
+        inner = in_article or node[0] in MAIN
+        own = sum(len(c.strip()) for c in node[1] if isinstance(c, str))
+        outside += 0 if hidden else own
+        size = own + sum(measure(c, here, hidden, inner) for c in node[1] if not isinstance(c, str))
+        sizes[id(node)] = size
+        if size and inner and not in_article:
+            articles.append((size, hidden, here))
+        return size
+
+    measure(root, [], False, False)
+    # An article within apparent furniture is a teaser or comment, unless it has more text than all the rest.
+    true = [a for a in articles if not a[1]] or [a for a in articles if a[0] > outside]
+    path = max(true, key=lambda a: a[0])[2] if true else [root]
+    enclosing, most = {id(n) for n in path}, sizes[id(path[-1])] / 2
+
+    def clear(node: list, in_article: bool, in_scope: bool) -> None:
+        in_article, in_scope = in_article or node[0] in MAIN, in_scope or node is path[-1]
+        for child in node[1]:
+            if isinstance(child, str):
+                continue
+            kept = id(child) in enclosing or (in_scope and sizes.get(id(child), 0) > most)
+            if not kept and is_furniture(child, in_article):
+                child[1].clear()
+            else:
+                clear(child, in_article, in_scope)
+
+    clear(root, False, False)
+    return root
 
 
 def wrapper_of(node: list | str) -> dict:
@@ -142,9 +203,9 @@ def main_region(wrapper: dict) -> list[str]:
 
     def inside(node: dict, path: list[str]) -> Iterator[tuple[int, list[str]]]:
         for child in node.get("of", []):
-            if child["name"] != "#" and not is_furniture(child["name"]):
+            if child["name"] != "#":
                 here = [*path, child["name"]]
-                if child["name"].split(".")[0] in ("article", "main"):
+                if child["name"] in MAIN and child["size"]:
                     yield child["size"], here
                 else:
                     yield from inside(child, here)
@@ -162,14 +223,13 @@ def _blocks(node: list) -> Iterator[str]:
             continue
         yield run
         run = ""
-        if not is_furniture(child[0]):
-            yield from _blocks(child)
+        yield from _blocks(child)
     yield run
 
 
 def main_text(page: str, region: list[str] | None) -> str:
     """Text blocks of the region, one to a line; of the page's own region if it lacks that one."""
-    root = parse(page)
+    root = clear_furniture(parse(page))
 
     def found(path: list[str]) -> list[list]:
         nodes = [root]
@@ -191,7 +251,7 @@ def infer_regions(pages: DataFrame, host: str = "host", page: str = "html") -> D
         wrappers: dict[str, dict] = {}
         for batch in batches:
             for name, text in zip(batch["host"], batch["page"], strict=True):
-                new = wrapper_of(parse(text))
+                new = wrapper_of(clear_furniture(parse(text)))
                 wrappers[name] = align(wrappers[name], new) if name in wrappers else new
         yield pd.DataFrame({"host": wrappers.keys(), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
 

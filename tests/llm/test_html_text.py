@@ -35,5 +35,20 @@ def test_text_beside_the_largest_element_stays(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div class="with-sidebar"><article><p>Text</article><div class="sidebar">Much longer than the text</div></div>', "Text"),
+        ("<form><nav>Menu</nav><div><p>One text<p>Another</div><footer>End</footer></form>", "One text\nAnother"),
+        ('<article><p>Text<section id="related-work"><h2 id="search-results">Head</h2>Work</section><div class="x ad">Buy</div></article>', "Text\nHead\nWork"),
+        ('<div><p>The text of this page</div><aside><article>Teaser</article></aside>', "The text of this page"),
+        ('<article>Post</article><div id="comments"><article>A comment longer than the post</article></div>', "Post"),
+        ('<nav>A menu that is longer than the text</nav><p>Text', "Text"),
+    ],
+)
+def test_furniture_does_not_take_the_text_along(page, text):
+    assert main_text(page, None) == text
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
