@@ -4,9 +4,11 @@ A wrapper describes the pages of a host as one regular expression without
 unions, kept as a tree: elements in order, each possibly optional or repeated,
 and text slots. It starts as the first page and is aligned with one page after
 another. Where texts differ, a slot results; elements that only one side has
-become optional, and like neighbours are folded into one repeated group. Tasks
-infer wrappers from their own pages and these are aligned with each other in
-turn, so a host of any size needs no task that sees all its pages.
+become optional, and from an element to the next of its kind all is folded into one
+repeated group. So each element has a kind of child once at most, and of texts only
+hashes and sizes are kept: a wrapper grows with a host's templates, not with its
+pages. Tasks infer wrappers from their own pages and these are aligned with each
+other in two steps, so a host of any size needs no task that sees all its pages.
 
 The wrapper tells where a host keeps its changing text. A page's main text is
 that region without menus, notices and other furniture; a page that lacks the
@@ -20,9 +22,11 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +53,8 @@ MARKS = frozenset(
     "header menu nav navbar navigation newsletter notice popup promo related replies search share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+#: Groups of tasks whose wrappers of a host are merged first.
+MERGED_PARTS = 64
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|template|noscript|svg|iframe|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)""",
@@ -156,21 +162,26 @@ def clear_furniture(root: list) -> list:
 
 
 def wrapper_of(node: list | str) -> dict:
-    """The wrapper of one page: its elements with like neighbours folded together."""
+    """The wrapper of one page: its elements with like ones folded together."""
     if isinstance(node, str):
-        return {"name": "#", "text": node.strip(), "size": len(node.strip())}
+        text = node.strip()
+        return {"name": "#", "text": xxhash.xxh64_intdigest(text.encode("utf-8", "replace")), "size": len(text)}
     children = [wrapper_of(c) for c in node[1] if not isinstance(c, str) or c.strip()]
     return {"name": node[0], "size": sum(c["size"] for c in children), "of": _folded(children)}
 
 
 def _folded(items: list[dict]) -> list[dict]:
-    """Items with neighbours of the same name aligned into one repeated item."""
+    """Items with each name once: a repeated group takes in all from an item to the next of its name."""
     out: list[dict] = []
+    places: dict[str, int] = {}
     for item in items:
-        if out and out[-1]["name"] == item["name"]:
-            out[-1] = align(out[-1], item) | {"repeated": True}
-        else:
+        at = places.setdefault(item["name"], len(out))
+        if at == len(out):
             out.append(item)
+            continue
+        out[at] = align(out[at], item)
+        # What lies between need not occur in every round of the group.
+        out[at:] = [x | {"repeated": True} | ({"optional": True} if len(out) - at > 1 else {}) for x in out[at:]]
     return out
 
 
@@ -256,14 +267,17 @@ def infer_regions(pages: DataFrame, host: str = "host", page: str = "html") -> D
         yield pd.DataFrame({"host": wrappers.keys(), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
 
     def merged(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper, *others = map(json.loads, group["wrapper"])
-        for other in others:
-            wrapper = align(wrapper, other)
-        return pd.DataFrame({"host": [group["host"].iat[0]], "region": [json.dumps(main_region(wrapper))]})
+        wrapper = reduce(align, map(json.loads, group["wrapper"]))
+        return pd.DataFrame({"host": [group["host"].iat[0]], "wrapper": [json.dumps(wrapper)]})
+
+    def region(wrappers: pd.Series) -> pd.Series:
+        return wrappers.map(lambda w: json.dumps(main_region(json.loads(w))))
 
+    schema = "host string, wrapper string"
     known = pages.where(F.col(page).isNotNull()).select(F.col(host).alias("host"), F.col(page).alias("page"))
-    partial = known.mapInPandas(of_task, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(merged, "host string, region string")
+    partial = known.mapInPandas(of_task, schema).withColumn("part", F.spark_partition_id() % MERGED_PARTS)
+    of_hosts = partial.groupBy("host", "part").applyInPandas(merged, schema).groupBy("host").applyInPandas(merged, schema)
+    return of_hosts.select("host", F.pandas_udf(region, "string")("wrapper").alias("region"))
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:

@@ -1,6 +1,10 @@
+import json
+import random
+from functools import reduce
+
 import pytest
 
-from skytally.llm.html_text import extract_text, main_text
+from skytally.llm.html_text import align, extract_text, main_region, main_text, parse, wrapper_of
 
 #: A made-up page with most kinds of furniture.
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{{}}</style></head><body>
@@ -50,5 +54,19 @@ def test_furniture_does_not_take_the_text_along(page, text):
     assert main_text(page, None) == text
 
 
+def test_a_wrapper_does_not_grow_with_the_pages():
+    pick = random.Random(5)
+
+    def page(i):
+        parts = (f'<{t} id="part-{i}-{pick.random()}" class="tag-{i}">{"text " * 50}{i}</{t}>' for t in pick.choices(["h2", "p", "ul", "section"], k=20))
+        return f"<body><article>{''.join(parts)}</article></body>"
+
+    def wrapper(pages):
+        return reduce(align, (wrapper_of(parse(page(i))) for i in range(pages)))
+
+    assert len(json.dumps(wrapper(300))) < 1000
+    assert main_region(wrapper(300)) == ["body", "article"]
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
