@@ -8,10 +8,11 @@ is decoded once, per row, in the JVM:
   text, HTML, an empty body, a JSON array) and which top-level keys exist, so
   a missing ``time`` (use the fetch clock) differs from an explicit null
   (keep null);
-* ``from_json`` reads ``states`` as ``ARRAY<ARRAY<STRING>>``: every item keeps
-  its JSON text (strings unescaped, numbers and booleans as written, nested
-  lists as JSON), and the typed columns are taken with ``try_cast`` so a value
-  of the wrong type, such as a velocity of ``"n/a"``, becomes null.
+* ``from_json`` reads ``states`` as ``ARRAY<VARIANT>``, and each entry within
+  the cap is then taken as a list of texts by itself: an entry that is no
+  list becomes null and gives no row, and the others stay. The typed columns
+  are taken with ``try_cast`` so a value of the wrong type, such as a velocity
+  of ``"n/a"``, becomes null.
 
 Acceptance is decided per response before exploding, so the interpreted
 higher-order ``exists`` runs once per snapshot, and ``posexplode`` then
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
 
 from skytally.functions.columns import default_callsign, utc_date
 
@@ -53,7 +54,7 @@ VECTOR_POSITIONS = {
 _SNAPSHOT_JSON_SCHEMA = StructType(
     [
         StructField("time", LongType()),
-        StructField("states", ArrayType(ArrayType(StringType()))),
+        StructField("states", ArrayType(VariantType())),
     ]
 )
 
@@ -69,7 +70,8 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP, keep_body: bool
     Output columns: the landed ``response_id, status, fetched_at``, then
     ``parsed`` (body is a JSON object), ``has_time``, ``snapshot_time``,
     ``states_null``, ``states_count`` (all entries, before the cap),
-    ``states`` (the first ``cap`` entries, empty when the key is missing),
+    ``states`` (the first ``cap`` entries, null for those that are no list; empty
+    when the key is missing),
     ``reason`` (null when accepted, else the first reason that applies) and
     ``body_head`` (first 300 characters, kept only for refused rows).
 
@@ -93,7 +95,8 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP, keep_body: bool
     has_time = F.array_contains("_keys", "time")
     has_states = F.array_contains("_keys", "states")
     states_null = has_states & F.col("_json.states").isNull()
-    all_states = F.when(has_states, F.col("_json.states")).otherwise(F.array().cast("array<array<string>>"))
+    all_states = F.when(has_states, F.col("_json.states")).otherwise(F.array().cast("array<variant>"))
+    vectors = F.transform(F.slice(all_states, 1, cap), lambda v: F.try_variant_get(v, "$", "array<string>"))
     staged = decoded.select(
         "response_id",
         "status",
@@ -104,7 +107,7 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP, keep_body: bool
         F.when(parsed, F.when(has_time, F.col("_json.time")).otherwise(F.col("fetched_at"))).alias("snapshot_time"),
         F.when(parsed, states_null).alias("states_null"),
         F.when(parsed & ~states_null, F.size(all_states).cast("long")).alias("states_count"),
-        F.when(parsed & ~states_null, F.slice(all_states, 1, cap)).alias("states"),
+        F.when(parsed & ~states_null, vectors).alias("states"),
     )
     short_vector = F.coalesce(
         F.exists("states", lambda v: v.isNotNull() & (F.size(v) >= 1) & (F.size(v) < MIN_VECTOR_ITEMS)),
@@ -183,7 +186,7 @@ def explode_vectors(decoded: DataFrame) -> DataFrame:
     """One row per non-empty state vector of an accepted snapshot.
 
     ``vector_index`` is the 0-based position in ``states``; null and empty
-    entries give no row. Columns: ``response_id, fetched_at, snapshot_time,
+    entries, and those that are no list, give no row. Columns: ``response_id, fetched_at, snapshot_time,
     vector_index, items``.
     """
     return (

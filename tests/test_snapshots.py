@@ -112,6 +112,25 @@ def test_wrong_types_become_null(spark):
     assert row.on_ground is None and row.velocity is None
 
 
+@pytest.mark.parametrize("odd", ['"junk"', '"[1,2]"', '""', "7", "1.5", "true", '{"k":1}', "null", "[]"])
+def test_an_odd_entry_costs_only_itself(spark, odd):
+    vector = '["a","b","C",0,0,1.25,2,0,false,1e-3,[1,{"x":null}]]'
+    bodies = [f'{{"time":1,"states":[{vector},{odd},{vector}]}}', f'{{"time":1,"states":[{odd},["short"]]}}']
+    landed = spark.createDataFrame([(i, b, 200, 9) for i, b in enumerate(bodies)], SNAPSHOT_BODY_SCHEMA)
+    decoded = S.decode_snapshots(landed, keep_body=True)
+    assert [(r.response_id, r.reason) for r in S.rejects(decoded).collect()] == [(1, "short_vector")]
+    rows = S.flatten(decoded).collect()
+    assert [(r.vector_index, r.icao24, r.longitude, r.velocity, r.on_ground) for r in rows] == [(i, "a", 1.25, 0.001, False) for i in (0, 2)]
+    assert [r.vector_index for r in S.snapshot_vectors(decoded).collect()] == [0, 2]
+    assert S.parse_snapshots(landed).where("response_id = 0").first().states_count == 3
+
+
+def test_odd_entries_beyond_the_cap_do_not_matter(spark):
+    body = '{"time":1,"states":[["a","b","C",0,0,1,2,0,false,3],"junk",["short"]]}'
+    landed = spark.createDataFrame([(1, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
+    assert [r.icao24 for r in S.flatten(S.decode_snapshots(landed, cap=1)).collect()] == ["a"]
+
+
 def test_key_order_and_spacing_do_not_matter(spark):
     bodies = [
         '{"states": [["a","b","C",0,0,1,2,0,false,3]], "time": 10}',
