@@ -4,15 +4,13 @@ A landed response carries one snapshot ``{"time": ..., "states": [[...], ...]}``
 whose state vectors are positional lists of mixed JSON types. Each response
 is decoded once, per row, in the JVM:
 
-* ``json_object_keys`` tells a JSON object from anything else (truncated
-  text, HTML, an empty body, a JSON array) and which top-level keys exist, so
-  a missing ``time`` (use the fetch clock) differs from an explicit null
-  (keep null);
-* ``from_json`` reads ``states`` as ``ARRAY<VARIANT>``, and each entry within
-  the cap is then taken as a list of texts by itself: an entry that is no
-  list becomes null and gives no row, and the others stay. The typed columns
-  are taken with ``try_cast`` so a value of the wrong type, such as a velocity
-  of ``"n/a"``, becomes null.
+* The body is read inside an object that adds a last field. If that field is lost, or the body
+  is not one value, the text is not exactly one JSON object in strict syntax.
+* ``json_object_keys`` tells which top-level keys exist, so a missing ``time`` (use the fetch
+  clock) differs from an explicit null (keep null).
+* ``from_json`` reads ``states`` as ``ARRAY<VARIANT>``, which keeps the JSON type of every item. An entry within
+  the cap that is no list becomes null and gives no row, and the others stay. An item of another type than its
+  column, such as a velocity of ``"n/a"`` or ``"212.5"``, becomes null.
 
 Acceptance is decided per response before exploding, so the interpreted
 higher-order ``exists`` runs once per snapshot, and ``posexplode`` then
@@ -24,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
 
 from skytally.functions.columns import default_callsign, utc_date
 
@@ -35,7 +32,7 @@ DEFAULT_CAP = 80000
 MIN_VECTOR_ITEMS = 10
 
 # Refusal reasons, in order of precedence.
-REJECT_REASONS = ("bad_status", "bad_json", "null_states", "short_vector")
+REJECT_REASONS = ("bad_status", "bad_json", "null_states", "no_list", "short_vector")
 
 # Longest prefix of a refused body kept for inspection, in characters.
 BODY_HEAD_CHARS = 300
@@ -51,12 +48,49 @@ VECTOR_POSITIONS = {
     "velocity": 9,
 }
 
-_SNAPSHOT_JSON_SCHEMA = StructType(
-    [
-        StructField("time", LongType()),
-        StructField("states", ArrayType(VariantType())),
-    ]
-)
+# Position of the barometric altitude, which is not stored.
+_ALTITUDE_POSITION = 7
+
+_BODY_SCHEMA = "body STRUCT<time: VARIANT, states: ARRAY<VARIANT>>, last INT"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _text_item(item: Column) -> Column:
+    return F.when(F.schema_of_variant(item) == "STRING", F.try_variant_get(item, "$", "string"))
+
+
+def _number_item(item: Column, kind: str = "double") -> Column:
+    is_number = F.schema_of_variant(item).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(item, "$", kind))
+
+
+def _boolean_item(item: Column) -> Column:
+    return F.when(F.schema_of_variant(item) == "BOOLEAN", F.try_variant_get(item, "$", "boolean"))
+
+
+_ITEM_READERS = {
+    "icao24": _text_item,
+    "callsign": _text_item,
+    "origin_country": _text_item,
+    "longitude": _number_item,
+    "latitude": _number_item,
+    "on_ground": _boolean_item,
+    "velocity": _number_item,
+}
+
+
+def _vector(items: Column, details: bool) -> Column:
+    """A state vector's length and typed fields; null if the entry is no list."""
+    taken = {name: F.get(items, F.lit(place)) for name, place in VECTOR_POSITIONS.items()}
+    fields = [_ITEM_READERS[name](item).alias(name) for name, item in taken.items()]
+    if details:
+        lost = [
+            F.when(item.isNotNull() & ~F.is_variant_null(item) & _ITEM_READERS[name](item).isNull(), 1).otherwise(0)
+            for name, item in taken.items()
+        ]
+        fields.append(_number_item(F.get(items, F.lit(_ALTITUDE_POSITION))).alias("altitude"))
+        fields.append(sum(lost[1:], lost[0]).alias("lost_values"))
+    return F.when(items.isNotNull(), F.struct(F.size(items).alias("n_items"), *fields))
 
 
 def keep_ok(landed: DataFrame) -> DataFrame:
@@ -64,39 +98,52 @@ def keep_ok(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("status") == 200)
 
 
-def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP, keep_body: bool = False) -> DataFrame:
+def decode_snapshots(
+    landed: DataFrame, cap: int = DEFAULT_CAP, keep_body: bool = False, details: bool = False
+) -> DataFrame:
     """Decode and classify every landed response.
 
     Output columns: the landed ``response_id, status, fetched_at``, then
     ``parsed`` (body is a JSON object), ``has_time``, ``snapshot_time``,
     ``states_null``, ``states_count`` (all entries, before the cap),
-    ``states`` (the first ``cap`` entries, null for those that are no list; empty
+    ``states`` (the first ``cap`` entries as typed vectors, null for those that are no list; empty
     when the key is missing),
     ``reason`` (null when accepted, else the first reason that applies) and
     ``body_head`` (first 300 characters, kept only for refused rows).
 
     Only status-200 bodies are parsed. ``body`` is dropped here so that later
-    stages never carry the raw text, unless ``keep_body`` asks for it.
+    stages never carry the raw text, unless ``keep_body`` asks for it. ``details`` adds to each
+    vector its ``altitude`` and ``lost_values``, the number of items of a wrong type.
+
+    A body in which an object below ``states`` repeats a key cannot be read as variants and counts as
+    ``bad_json``.
     """
     if cap < 1:
         raise ValueError("cap must be at least 1")
     ok = F.col("status") == 200
+    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"last":0}'))
+    single = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]"))) == 2
     decoded = landed.select(
         "response_id",
         "status",
         "fetched_at",
         "body",
-        F.when(ok, F.json_object_keys("body")).alias("_keys"),
+        F.when(ok & single, F.json_object_keys("body")).alias("_keys"),
     ).select(
         "*",
-        F.when(F.col("_keys").isNotNull(), F.from_json("body", _SNAPSHOT_JSON_SCHEMA)).alias("_json"),
+        F.when(F.col("_keys").isNotNull(), F.from_json(wrapped, _BODY_SCHEMA, _STRICT_JSON)).alias("_json"),
     )
-    parsed = F.col("_keys").isNotNull()
+    time, listed = F.col("_json.body.time"), F.col("_json.body.states")
     has_time = F.array_contains("_keys", "time")
     has_states = F.array_contains("_keys", "states")
-    states_null = has_states & F.col("_json.states").isNull()
-    all_states = F.when(has_states, F.col("_json.states")).otherwise(F.array().cast("array<variant>"))
-    vectors = F.transform(F.slice(all_states, 1, cap), lambda v: F.try_variant_get(v, "$", "array<string>"))
+    # Looked at only where there is no readable list.
+    other = F.when(has_states & listed.isNull(), F.get_json_object("body", "$.states"))
+    unreadable = F.when(other.isNotNull(), F.get_json_object("body", "$.states[*]")).isNotNull()
+    parsed = F.coalesce((F.col("_json.last") == 0) & F.col("_json.body").isNotNull() & ~unreadable, F.lit(False))
+    states_null = has_states & listed.isNull() & other.isNull()
+    all_states = F.when(has_states, listed).otherwise(F.array().cast("array<variant>"))
+    lists = F.transform(F.slice(all_states, 1, cap), lambda v: F.try_variant_get(v, "$", "array<variant>"))
+    vectors = F.transform(lists, lambda items: _vector(items, details))
     staged = decoded.select(
         "response_id",
         "status",
@@ -104,19 +151,20 @@ def decode_snapshots(landed: DataFrame, cap: int = DEFAULT_CAP, keep_body: bool
         "body",
         parsed.alias("parsed"),
         F.when(parsed, has_time).alias("has_time"),
-        F.when(parsed, F.when(has_time, F.col("_json.time")).otherwise(F.col("fetched_at"))).alias("snapshot_time"),
+        F.when(parsed, F.when(has_time, _number_item(time, "bigint")).otherwise(F.col("fetched_at"))).alias("snapshot_time"),
         F.when(parsed, states_null).alias("states_null"),
-        F.when(parsed & ~states_null, F.size(all_states).cast("long")).alias("states_count"),
-        F.when(parsed & ~states_null, vectors).alias("states"),
+        F.when(parsed, F.size(all_states).cast("long")).alias("states_count"),
+        F.when(parsed, vectors).alias("states"),
     )
     short_vector = F.coalesce(
-        F.exists("states", lambda v: v.isNotNull() & (F.size(v) >= 1) & (F.size(v) < MIN_VECTOR_ITEMS)),
+        F.exists("states", lambda v: v["n_items"].between(1, MIN_VECTOR_ITEMS - 1)),
         F.lit(False),
     )
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status"))
         .when(~F.col("parsed"), F.lit("bad_json"))
         .when(F.col("states_null"), F.lit("null_states"))
+        .when(F.col("states").isNull(), F.lit("no_list"))
         .when(short_vector, F.lit("short_vector"))
     )
     classified = staged.select(
@@ -187,7 +235,7 @@ def explode_vectors(decoded: DataFrame) -> DataFrame:
 
     ``vector_index`` is the 0-based position in ``states``; null and empty
     entries, and those that are no list, give no row. Columns: ``response_id, fetched_at, snapshot_time,
-    vector_index, items``.
+    vector_index, vector``.
     """
     return (
         accepted(decoded)
@@ -195,50 +243,28 @@ def explode_vectors(decoded: DataFrame) -> DataFrame:
             "response_id",
             "fetched_at",
             "snapshot_time",
-            F.posexplode("states").alias("vector_index", "items"),
+            F.posexplode("states").alias("vector_index", "vector"),
         )
-        .where(F.col("items").isNotNull() & (F.size("items") > 0))
+        .where(F.col("vector.n_items") > 0)
     )
 
 
-def _item(items: Column, position: int) -> Column:
-    return F.get(items, F.lit(position))
-
-
-def _boolean_item(text: Column) -> Column:
-    return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-
-
-def vector_fields(items: Column | str = "items") -> list[Column]:
-    """Typed observation columns taken from a raw state vector.
-
-    Strings are kept exactly; numbers are read with ``try_cast`` and
-    booleans only from ``true``/``false``, so any other value becomes null.
-    """
-    items = F.col(items) if isinstance(items, str) else items
-    pos = VECTOR_POSITIONS
-    return [
-        _item(items, pos["icao24"]).alias("icao24"),
-        default_callsign(_item(items, pos["callsign"])).alias("callsign"),
-        _item(items, pos["origin_country"]).alias("origin_country"),
-        _item(items, pos["longitude"]).try_cast("double").alias("longitude"),
-        _item(items, pos["latitude"]).try_cast("double").alias("latitude"),
-        _item(items, pos["velocity"]).try_cast("double").alias("velocity"),
-        _boolean_item(_item(items, pos["on_ground"])).alias("on_ground"),
-    ]
-
-
 def flatten(decoded: DataFrame) -> DataFrame:
     """Typed observations of the accepted snapshots, with their source position.
 
     Columns: ``response_id, vector_index`` and the eight observation fields.
     All rows of one response share ``timestamp``.
     """
-    vectors = explode_vectors(decoded)
-    return vectors.select(
+    return explode_vectors(decoded).select(
         "response_id",
         "vector_index",
-        *vector_fields("items"),
+        "vector.icao24",
+        default_callsign("vector.callsign").alias("callsign"),
+        "vector.origin_country",
+        "vector.longitude",
+        "vector.latitude",
+        "vector.velocity",
+        "vector.on_ground",
         F.col("snapshot_time").alias("timestamp"),
     )
 
@@ -265,7 +291,7 @@ def snapshot_vectors(decoded_with_body: DataFrame, cap: int = DEFAULT_CAP) -> Da
 
 def callsign_defaults(decoded: DataFrame) -> DataFrame:
     """For every flattened vector, the raw callsign beside the stored one."""
-    raw = _item(F.col("items"), VECTOR_POSITIONS["callsign"])
+    raw = F.col("vector.callsign")
     return explode_vectors(decoded).select(
         "response_id",
         "vector_index",
@@ -285,7 +311,7 @@ def batch_counts(decoded: DataFrame) -> DataFrame:
     per_row = accepted(decoded).select(
         "response_id",
         "snapshot_time",
-        F.size(F.filter("states", lambda v: v.isNotNull() & (F.size(v) > 0))).cast("long").alias("n"),
+        F.size(F.filter("states", lambda v: v["n_items"] > 0)).cast("long").alias("n"),
     )
     return per_row.groupBy("response_id").agg(
         F.first("snapshot_time", ignorenulls=True).alias("snapshot_time"),
@@ -294,6 +320,33 @@ def batch_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def audit(decoded: DataFrame) -> DataFrame:
+    """One row per landed response: whether it was stored or why not, and what was lost on the way.
+
+    Needs the decode with ``details=True``. ``outcome`` is ``ok`` or the reason for refusal.
+    ``observations`` counts the vectors stored, ``skipped`` the other entries of ``states``, also those beyond the
+    cap, and ``lost_values`` the stored fields whose item had a wrong type. For refused
+    responses all three are 0 and ``snapshot_time`` is null.
+    """
+    ok = F.col("reason").isNull()
+    stored = F.filter("states", lambda v: v["n_items"] > 0)
+    observations = F.size(stored).cast("long")
+    lost = F.aggregate(stored, F.lit(0).cast("long"), lambda total, v: total + v["lost_values"])
+    return decoded.select(
+        "response_id",
+        F.coalesce("reason", F.lit("ok")).alias("outcome"),
+        F.when(ok, F.col("snapshot_time")).alias("snapshot_time"),
+        *[
+            F.when(ok, value).otherwise(F.lit(0).cast("long")).alias(name)
+            for name, value in {
+                "observations": observations,
+                "skipped": F.col("states_count") - observations,
+                "lost_values": lost,
+            }.items()
+        ],
+    )
+
+
 def reject_counts(decoded: DataFrame) -> DataFrame:
     """Refused responses per UTC day of fetch and reason."""
     return (

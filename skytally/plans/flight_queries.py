@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import flights
+from skytally.operators import encounters, flights, snapshots
+from skytally.plans.ingest_queries import landed
 from skytally.plans.report_queries import observations
+from skytally.sources.tables import spread_rows
 
 
 def flight_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -13,6 +15,12 @@ def flight_legs(spark: SparkSession, root: str) -> DataFrame:
     return flights.flight_legs(observations(spark, root))
 
 
+def close_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of airborne aircraft within 10 km of each other in a landed snapshot."""
+    decoded = snapshots.decode_snapshots(spread_rows(landed(spark, root)), details=True)
+    return encounters.close_encounters(encounters.airborne_vectors(decoded))
+
+
 FLIGHT_LEGS_SQL = """
 WITH instants AS (
     SELECT icao24, timestamp AS t, bool_or(on_ground) AS ground,
@@ -42,3 +50,36 @@ SELECT icao24, min(t) AS start_time, max(t) AS end_time, count(*) AS snapshots,
 FROM flown LEFT JOIN distances USING (icao24, flight)
 GROUP BY icao24, flight
 """
+
+CLOSE_ENCOUNTERS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT ON (response_id) response_id, fetched_at, body FROM snapshot_bodies
+    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.states') = 'ARRAY'
+), listed AS (
+    SELECT response_id, CAST(json_extract(body, '$.states') AS JSON[])[1:80000] AS entries,
+           CASE WHEN json_type(body, '$.time') IS NULL THEN fetched_at
+                ELSE TRY_CAST(json_extract_string(body, '$.time') AS BIGINT) END AS t
+    FROM landed
+), sound AS (
+    SELECT * FROM listed
+    WHERE len(list_filter(entries, lambda v: json_type(v) = 'ARRAY' AND json_array_length(v) BETWEEN 1 AND 9)) = 0
+), vectors AS (
+    SELECT response_id, t, unnest(entries) AS v, CAST(generate_subscripts(entries, 1) - 1 AS INTEGER) AS i FROM sound
+), placed AS (
+    SELECT response_id, t, i, json_extract_string(v, '$[0]') AS icao24,
+           TRY_CAST(json_extract_string(v, '$[5]') AS DOUBLE) AS lon, TRY_CAST(json_extract_string(v, '$[6]') AS DOUBLE) AS lat,
+           TRY_CAST(json_extract_string(v, '$[7]') AS DOUBLE) AS altitude
+    FROM vectors WHERE json_type(v) = 'ARRAY' AND json_extract_string(v, '$[8]') = 'false'
+), known AS (
+    SELECT * FROM placed WHERE icao24 IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+), pairs AS (
+    SELECT a.response_id, a.i AS first_index, b.i AS second_index, a.t AS "timestamp",
+           a.icao24 AS first_icao24, b.icao24 AS second_icao24,
+           2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km,
+           abs(a.altitude - b.altitude) AS altitude_gap
+    FROM known a JOIN known b ON a.response_id = b.response_id AND a.i < b.i AND a.icao24 <> b.icao24
+        AND abs(a.lat - b.lat) < 0.1
+)
+SELECT * FROM pairs WHERE distance_km <= 10
+"""

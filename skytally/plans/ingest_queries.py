@@ -76,6 +76,12 @@ def ingest_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.batch_counts(decoded(spark, root))
 
 
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed and relayed response."""
+    both = landed(spark, root).unionByName(read_table(spark, root, "relay_bodies"))
+    return snapshots.audit(snapshots.decode_snapshots(spread_rows(both), details=True))
+
+
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Refused responses per UTC fetch day and reason."""
     return snapshots.reject_counts(decoded(spark, root))
@@ -247,3 +253,46 @@ f AS (SELECT count(*) AS n,
       FROM i HAVING count(*) > 0)
 SELECT n AS next_index, intercept + slope * n AS prediction, round_even(intercept + slope * n, 0) AS display FROM f
 """
+
+# DuckDB's JSON functions let a comma before the last brace pass, so the SQL rules it out.
+INGEST_AUDIT_SQL = r"""
+WITH landed AS (
+  SELECT * FROM snapshot_bodies UNION ALL SELECT * FROM relay_bodies
+), decoded AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                      AND NOT regexp_matches(body, ',\s*[}]\s*$') THEN body END AS j
+  FROM landed
+), listed AS (
+  SELECT *, CASE WHEN json_type(j, '$.states') = 'ARRAY' THEN CAST(json_extract(j, '$.states') AS JSON[])
+                 WHEN j IS NOT NULL AND json_type(j, '$.states') IS NULL THEN CAST([] AS JSON[]) END AS entries
+  FROM decoded
+), judged AS (
+  SELECT *,
+         list_filter(entries[1:80000], lambda v: json_type(v) = 'ARRAY' AND json_array_length(v) > 0) AS stored,
+         CASE WHEN status IS DISTINCT FROM 200 THEN 'bad_status'
+              WHEN j IS NULL THEN 'bad_json'
+              WHEN json_type(j, '$.states') = 'NULL' THEN 'null_states'
+              WHEN entries IS NULL THEN 'no_list'
+              WHEN len(list_filter(entries[1:80000], lambda v: json_type(v) = 'ARRAY'
+                                   AND json_array_length(v) BETWEEN 1 AND 9)) > 0 THEN 'short_vector'
+              ELSE 'ok' END AS outcome
+  FROM listed
+)
+SELECT response_id, outcome,
+       CASE WHEN outcome <> 'ok' THEN NULL
+            WHEN json_type(j, '$.time') IS NULL THEN fetched_at
+            WHEN json_type(j, '$.time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(trunc(CAST(json_extract_string(j, '$.time') AS DOUBLE)) AS BIGINT) END AS snapshot_time,
+       CASE WHEN outcome = 'ok' THEN len(stored) ELSE 0 END AS observations,
+       CASE WHEN outcome = 'ok' THEN len(entries) - len(stored) ELSE 0 END AS skipped,
+       CASE WHEN outcome = 'ok' THEN CAST(coalesce(list_sum(list_transform(stored, lambda v:
+              CAST(json_type(v, '$[0]') NOT IN ('NULL', 'VARCHAR') AS INT)
+              + CAST(json_type(v, '$[1]') NOT IN ('NULL', 'VARCHAR') AS INT)
+              + CAST(json_type(v, '$[2]') NOT IN ('NULL', 'VARCHAR') AS INT)
+              + CAST(json_type(v, '$[5]') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AS INT)
+              + CAST(json_type(v, '$[6]') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AS INT)
+              + CAST(json_type(v, '$[8]') NOT IN ('NULL', 'BOOLEAN') AS INT)
+              + CAST(json_type(v, '$[9]') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') AS INT))), 0) AS BIGINT)
+            ELSE 0 END AS lost_values
+FROM judged
+"""

@@ -27,6 +27,7 @@ RUN_PARTITION = "run"
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "snapshot_bodies": SNAPSHOT_BODY_SCHEMA,
+    "relay_bodies": SNAPSHOT_BODY_SCHEMA,
     "flight_observations": OBSERVATION_SCHEMA,
     "change_events": CHANGE_EVENT_SCHEMA,
     "trend_csv": TREND_SCHEMA,

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["flight_observations", "snapshot_bodies", "change_events", "trend_csv", "events", "customer", "nation"]
+TABLES = ["flight_observations", "snapshot_bodies", "relay_bodies", "change_events", "trend_csv", "events", "customer", "nation"]
 
 
 def duck_rows(sql: str, tables_dir: Path) -> tuple[list[str], list[tuple]]:

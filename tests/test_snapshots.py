@@ -107,7 +107,7 @@ def test_wrong_types_become_null(spark):
     landed = spark.createDataFrame([(1, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
     row = S.flatten(S.decode_snapshots(landed)).collect()[0]
     assert row.icao24 == "xé"
-    assert row.origin_country == "7"
+    assert row.origin_country is None
     assert row.longitude == 1.0 and row.latitude == 2.0
     assert row.on_ground is None and row.velocity is None
 
