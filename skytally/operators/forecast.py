@@ -61,6 +61,29 @@ def _line_columns(y: str, x: str) -> list:
     ]
 
 
+def backtest(indexed: DataFrame) -> DataFrame:
+    """What the least-squares forecast would have said for every hour but the first, from the hours before it.
+
+    Columns: ``hour_index, hour_slot, actual, linear, last_value``. The sums behind each line are running
+    ones, so all lines together cost one pass over the hourly series. With hours numbered from 0 and n hours before,
+    the line's value at n is (6 * sum(x * y) - 2 * (n - 1) * sum(y)) / (n * (n - 1)).
+    """
+    in_order = Window.orderBy("hour_index")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    n, y = F.col("hour_index"), F.col("flights_per_hour")
+    summed = indexed.select(
+        "hour_index",
+        "hour_slot",
+        y.alias("actual"),
+        F.lag(y).over(in_order).alias("last_value"),
+        F.sum(y).over(before).alias("_y"),
+        F.sum((n * y).cast("decimal(38,0)")).over(before).cast("double").alias("_xy"),
+    ).where(n >= 1)
+    line = (6 * F.col("_xy") - 2.0 * (n - 1) * F.col("_y")) / (n.cast("double") * (n - 1))
+    linear = F.round(F.when(n == 1, F.col("_y").cast("double")).otherwise(line), 6)
+    return summed.select("hour_index", "hour_slot", "actual", linear.alias("linear"), "last_value")
+
+
 def linear_fit(indexed: DataFrame) -> DataFrame:
     """Least-squares line ``y = intercept + slope * hour_index`` as one row.
 

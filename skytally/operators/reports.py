@@ -27,7 +27,7 @@ from skytally.functions.columns import (
     parse_hour_slot,
     utc_date,
 )
-from skytally.schemas import OBSERVATION_TABLE_COLUMNS
+from skytally.schemas import OBSERVATION_COLUMNS, OBSERVATION_TABLE_COLUMNS
 
 # Size of the country ranking.
 TOP_K = 10
@@ -219,3 +219,12 @@ def hourly_mean_velocity(obs: DataFrame) -> DataFrame:
 def with_obs_date(obs: DataFrame) -> DataFrame:
     """All observation columns plus ``obs_date``, the UTC date of ``timestamp``."""
     return obs.select(*OBSERVATION_TABLE_COLUMNS, utc_date("timestamp").alias("obs_date"))
+
+
+def without_repeats(obs: DataFrame) -> DataFrame:
+    """One row for rows that are equal in all columns but the id: the one with the smallest id.
+
+    Null equals null, NaN equals NaN and 0.0 equals -0.0; text is compared exactly. Doing it again changes nothing.
+    """
+    same = obs.groupBy(*OBSERVATION_COLUMNS).agg(F.min("id").alias("id"))
+    return same.select("id", *OBSERVATION_COLUMNS)

@@ -56,6 +56,11 @@ def next_index(spark: SparkSession, root: str) -> DataFrame:
     return forecast.next_index(indexed_trend(spark, root))
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The linear forecast of every past hour from the hours before it, beside what came."""
+    return forecast.backtest(indexed_trend(spark, root))
+
+
 def linear_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line through the hourly counts."""
     return forecast.linear_fit(indexed_trend(spark, root))
@@ -181,6 +186,19 @@ LINEAR_FIT_SQL = _line_sql(HOUR_INDEX_SQL)
 
 FORECAST_LINEAR_SQL = f"SELECT next_index, prediction, display FROM ({_forecast_sql(HOUR_INDEX_SQL)}) f"
 
+FORECAST_BACKTEST_SQL = f"""
+WITH earlier AS (
+  SELECT *, lag(flights_per_hour) OVER (ORDER BY hour_index) AS last_value,
+         regr_slope(flights_per_hour, hour_index) OVER w AS slope,
+         regr_intercept(flights_per_hour, hour_index) OVER w AS intercept
+  FROM ({HOUR_INDEX_SQL}) i
+  WINDOW w AS (ORDER BY hour_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT hour_index, hour_slot, flights_per_hour AS actual,
+       round(CASE WHEN hour_index = 1 THEN last_value ELSE intercept + slope * hour_index END, 6) AS linear, last_value
+FROM earlier WHERE hour_index >= 1
+"""
+
 ACTUAL_AND_FORECAST_SQL = f"""
 SELECT hour_index, 'actual' AS kind, hour_slot, CAST(flights_per_hour AS DOUBLE) AS value FROM ({HOUR_INDEX_SQL}) i
 UNION ALL

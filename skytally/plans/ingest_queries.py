@@ -255,8 +255,7 @@ SELECT n AS next_index, intercept + slope * n AS prediction, round_even(intercep
 """
 
 # DuckDB's JSON functions let a comma before the last brace pass, so the SQL rules it out.
-INGEST_AUDIT_SQL = r"""
-WITH landed AS (
+_AUDITED = r"""WITH landed AS (
   SELECT * FROM snapshot_bodies UNION ALL SELECT * FROM relay_bodies
 ), decoded AS (
   SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
@@ -277,12 +276,17 @@ WITH landed AS (
                                    AND json_array_length(v) BETWEEN 1 AND 9)) > 0 THEN 'short_vector'
               ELSE 'ok' END AS outcome
   FROM listed
-)
-SELECT response_id, outcome,
-       CASE WHEN outcome <> 'ok' THEN NULL
+)"""
+
+_AUDIT_TIME = """CASE WHEN outcome <> 'ok' THEN NULL
             WHEN json_type(j, '$.time') IS NULL THEN fetched_at
             WHEN json_type(j, '$.time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-              THEN CAST(trunc(CAST(json_extract_string(j, '$.time') AS DOUBLE)) AS BIGINT) END AS snapshot_time,
+              THEN CAST(trunc(CAST(json_extract_string(j, '$.time') AS DOUBLE)) AS BIGINT) END"""
+
+INGEST_AUDIT_SQL = f"""
+{_AUDITED}
+SELECT response_id, outcome,
+       {_AUDIT_TIME} AS snapshot_time,
        CASE WHEN outcome = 'ok' THEN len(stored) ELSE 0 END AS observations,
        CASE WHEN outcome = 'ok' THEN len(entries) - len(stored) ELSE 0 END AS skipped,
        CASE WHEN outcome = 'ok' THEN CAST(coalesce(list_sum(list_transform(stored, lambda v:
@@ -296,3 +300,17 @@ SELECT response_id, outcome,
             ELSE 0 END AS lost_values
 FROM judged
 """
+
+INGEST_ONE_TABLE_SQL = f"""
+{_AUDITED}, vectors AS (SELECT unnest(stored) AS v, {_AUDIT_TIME} AS t FROM judged WHERE outcome = 'ok')
+SELECT CASE json_type(v, '$[0]') WHEN 'VARCHAR' THEN json_extract_string(v, '$[0]') END AS icao24,
+       CASE WHEN json_type(v, '$[1]') = 'VARCHAR' AND json_extract_string(v, '$[1]') <> ''
+            THEN json_extract_string(v, '$[1]') ELSE 'UNKNOWN' END AS callsign,
+       CASE json_type(v, '$[2]') WHEN 'VARCHAR' THEN json_extract_string(v, '$[2]') END AS origin_country,
+       CASE WHEN json_type(v, '$[5]') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(v, '$[5]') AS DOUBLE) END AS longitude,
+       CASE WHEN json_type(v, '$[6]') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(v, '$[6]') AS DOUBLE) END AS latitude,
+       CASE WHEN json_type(v, '$[9]') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(v, '$[9]') AS DOUBLE) END AS velocity,
+       CASE json_type(v, '$[8]') WHEN 'BOOLEAN' THEN json_extract_string(v, '$[8]') = 'true' END AS on_ground,
+       t AS "timestamp"
+FROM vectors
+"""

@@ -27,6 +27,7 @@ from skytally.schemas import (
 )
 from skytally.sources.csv_reports import read_report_csv, write_report_csv
 from skytally.sources.tables import RUN_PARTITION, append_table, ensure_table, replace_table, spread_rows
+from skytally.sources.versions import read_newest, write_version
 
 # Partition column of the observation table.
 DATE_PARTITION = "obs_date"
@@ -108,6 +109,15 @@ def append_observations(new_obs: DataFrame, target_path: str) -> None:
     append_table(reports.with_obs_date(new_obs.select(*OBSERVATION_TABLE_COLUMNS)), target_path, [DATE_PARTITION])
 
 
+def deduplicate_observations(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the observations stored in versions at ``path`` by those without repeats; returns them.
+
+    The rows of the version before stay readable until the new one is complete, and after a stop half-way.
+    """
+    write_version(reports.without_repeats(read_newest(spark, path, OBSERVATION_SCHEMA)), path)
+    return read_newest(spark, path, OBSERVATION_SCHEMA)
+
+
 def replace_summary(obs: DataFrame, path: str) -> DataFrame:
     """Replace the summary table with the current top ten countries."""
     summary = reports.null_non_finite(reports.top_countries(obs).select(*SUMMARY_SCHEMA.names))

@@ -249,3 +249,14 @@ FROM flight_observations
 GROUP BY origin_country
 HAVING velocity_rows + time_rows > 0
 """
+
+_OBSERVATION_FIELDS = 'icao24, callsign, origin_country, longitude, latitude, velocity, on_ground, "timestamp"'
+
+DEDUPLICATE_OBSERVATIONS_SQL = f"""
+SELECT min(id) AS id, {_OBSERVATION_FIELDS} FROM flight_observations GROUP BY {_OBSERVATION_FIELDS}
+"""
+
+LATEST_AIRCRAFT_SQL = f"""
+SELECT id, {_OBSERVATION_FIELDS} FROM flight_observations WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY "timestamp" DESC, id DESC) = 1
+"""

@@ -17,6 +17,7 @@ from skytally.plans.report_queries import checked_observations, observations
 from skytally.schemas import OBSERVATION_COLUMNS, SUMMARY_SCHEMA
 from skytally.session import work_dir
 from skytally.sources.csv_reports import write_report_csv
+from skytally.sources.versions import write_version
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +36,13 @@ def append_observations(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_observation_table(spark, target)
 
 
+def deduplicate_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Store the observations as a table with versions, then replace them by those without repeats."""
+    path = f"{work_dir(spark, 'deduplicate')}/flight_observations"
+    write_version(observations(spark, root), path)
+    return jobs.deduplicate_observations(spark, path)
+
+
 def replace_summary(spark: SparkSession, root: str) -> DataFrame:
     """Replace a summary table with the current top ten countries."""
     return jobs.replace_summary(observations(spark, root), f"{work_dir(spark, 'summary')}/summary")

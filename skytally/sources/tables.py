@@ -45,14 +45,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` and the path object, via the session's JVM."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
@@ -81,7 +81,7 @@ def stream_table(
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when something is stored at ``path``."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
@@ -127,7 +127,7 @@ def input_bytes(df: DataFrame) -> int:
     """Total size of the files a batch scan reads (0 when it reads no files)."""
     total = 0
     for name in df.inputFiles():
-        fs, hadoop_path = _file_system(df.sparkSession, name)
+        fs, hadoop_path = file_system(df.sparkSession, name)
         total += int(fs.getFileStatus(hadoop_path).getLen())
     return total
 

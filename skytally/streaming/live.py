@@ -6,9 +6,9 @@ start with the rows already stored. Two kinds of view:
 * running aggregates (country counts, hourly counts, top countries) keep one
   state row per group in the state store, so memory grows with the number of
   countries or hours, never with the rows seen. Each trigger publishes the
-  complete result by overwriting a small Parquet table from ``foreachBatch``;
-  a replayed batch writes the same content again, so publishing is
-  idempotent. No watermark is set: a late row is counted when it arrives,
+  complete result as a new version of a small table
+  (:mod:`skytally.sources.versions`), so readers always find one; a replayed
+  batch publishes the same content again. No watermark is set: a late row is counted when it arrives,
   in its own hour.
 * point trails (positions, change history) are stateless appends to a
   Parquet file sink, exactly once across restarts.
@@ -27,10 +27,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.columns import epoch_hour_start, has_position, hour_label
 from skytally.operators import changes, reports
+from skytally.schemas import OBSERVATION_TABLE_COLUMNS
+from skytally.sources.versions import remove_version, write_version
 
 # Refresh cadence of the live views.
 LIVE_INTERVAL = "5 seconds"
 
+# Published versions that a running query leaves for readers still using them.
+KEPT_VERSIONS = 12
+
 
 def _trigger(writer, interval: str | None):
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
@@ -47,15 +52,19 @@ def publish_complete(
     finish: Callable[[DataFrame], DataFrame] = lambda df: df,
     interval: str | None = LIVE_INTERVAL,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode; each trigger replaces ``path``.
+    """Run a streaming aggregate in complete mode; each trigger publishes a new version at ``path``.
 
     ``finish`` shapes the complete result (ranking, labels) before it is
-    written; it runs on the aggregated rows only. The view is written as
-    several part files, so readers sort it as they need.
+    written; it runs on the aggregated rows only. Read the view with
+    :func:`~skytally.sources.versions.read_newest`; it is several part files, so
+    readers sort it as they need.
     """
+    written: list[str] = []
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(path)
+        written.append(write_version(finish(batch), path))
+        if len(written) > KEPT_VERSIONS:
+            remove_version(batch.sparkSession, written.pop(0))
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -127,6 +136,22 @@ def rank_top_countries(stats: DataFrame) -> DataFrame:
     return top.select(rank.alias("rank"), "origin_country", "total_flights", "avg_speed")
 
 
+def latest_state(obs: DataFrame) -> DataFrame:
+    """The youngest stored row of each aircraft, one row of state per address.
+
+    Rows without address or timestamp are ignored. Of rows with equal timestamp the
+    one with the largest id counts, so the order of arrival does not matter.
+    """
+    rest = [c for c in OBSERVATION_TABLE_COLUMNS if c not in ("icao24", "timestamp", "id")]
+    known = obs.where(F.col("icao24").isNotNull() & F.col("timestamp").isNotNull())
+    return known.groupBy("icao24").agg(F.max(F.struct("timestamp", "id", *rest)).alias("last"))
+
+
+def latest_rows(state: DataFrame) -> DataFrame:
+    """The rows held by :func:`latest_state`, with the columns of the observation table."""
+    return state.select(*[F.col(c if c == "icao24" else f"last.{c}").alias(c) for c in OBSERVATION_TABLE_COLUMNS])
+
+
 def positions_of(obs: DataFrame, columns: list[str]) -> DataFrame:
     """Every point with both coordinates known."""
     return obs.where(has_position()).select(*columns, "latitude", "longitude")

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.operators import changes
-from skytally.plans.jobs import OBSERVATION_TABLE_SCHEMA
-from skytally.schemas import OBSERVATION_COLUMNS, REJECT_SCHEMA
+from skytally.plans.jobs import OBSERVATION_TABLE_SCHEMA, ingest_snapshots
+from skytally.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, REJECT_SCHEMA
 from skytally.session import work_dir
-from skytally.sources.tables import stream_table, table_exists
+from skytally.sources.tables import read_table, stream_table, table_exists
+from skytally.sources.versions import read_newest
 from skytally.streaming import live
 from skytally.streaming.ingest import start_ingest_stream
 
@@ -36,12 +38,12 @@ def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     return rows if isinstance(schema, str) else rows.select(*schema.names)
 
 
-def _run_complete(aggregate: DataFrame, label: str, schema: str, finish=None) -> DataFrame:
+def _run_complete(aggregate: DataFrame, label: str, schema: StructType | str, finish=None) -> DataFrame:
     spark = aggregate.sparkSession
     out = work_dir(spark, label)
     query = live.publish_complete(aggregate, f"{out}/view", f"{out}/checkpoint", finish=finish or (lambda df: df), interval=None)
     query.awaitTermination()
-    return _read_sink(spark, f"{out}/view", schema)
+    return read_newest(spark, f"{out}/view", schema)
 
 
 def _run_append(rows: DataFrame, label: str) -> DataFrame:
@@ -71,6 +73,22 @@ def ingest_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _read_sink(spark, stream.rejects_path, REJECT_SCHEMA)
 
 
+def ingest_one_table(spark: SparkSession, root: str) -> DataFrame:
+    """Fill one observation table from relayed responses in batch and landed ones continuously; returns its rows.
+
+    The relayed responses come in two batches, one before the stream and one after it has run and been resumed.
+    """
+    out = work_dir(spark, "ingest-one-table")
+    observations, rejects = f"{out}/flight_observations", f"{out}/rejected_responses"
+    relayed = read_table(spark, root, "relay_bodies")
+    early = F.pmod(F.xxhash64("response_id"), F.lit(2)) == 0
+    ingest_snapshots(relayed.where(early), observations, rejects)
+    for _ in range(2):
+        start_ingest_stream(spark, root, observations, rejects, f"{out}/checkpoint", interval=None).await_termination()
+    ingest_snapshots(relayed.where(~early), observations, rejects)
+    return _read_sink(spark, observations, OBSERVATION_TABLE_SCHEMA).select(*OBSERVATION_COLUMNS)
+
+
 def live_country_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running country counts over the change feed's new values."""
     return _run_complete(
@@ -124,6 +142,11 @@ def stream_top_countries(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("rank")
 
 
+def latest_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """The last known state of every aircraft, kept current from the observation stream."""
+    return _run_complete(live.latest_state(_obs_stream(spark, root)), "latest-aircraft", OBSERVATION_SCHEMA, live.latest_rows)
+
+
 def live_view_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the combined live refresh over the feed; returns its refresh log."""
     out = work_dir(spark, "live-refresh")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from skytally.plans import change_queries as cq
+from skytally.plans import flight_queries as flq
 from skytally.plans import forecast_queries as fq
 from skytally.plans import report_queries as rq
 from skytally.plans import storage_queries as sq
@@ -33,6 +34,11 @@ CASES = {
     "daily_top_countries": (rq.daily_top_countries, rq.DAILY_TOP_COUNTRIES_SQL, False),
     "hourly_mean_velocity": (rq.hourly_mean_velocity, rq.HOURLY_MEAN_VELOCITY_SQL, True),
     "hour_index": (fq.hour_index, fq.HOUR_INDEX_SQL, False),
+    "forecast_backtest": (fq.forecast_backtest, fq.FORECAST_BACKTEST_SQL, False),
+    "flight_legs": (flq.flight_legs, flq.FLIGHT_LEGS_SQL, False),
+    "close_encounters": (flq.close_encounters, flq.CLOSE_ENCOUNTERS_SQL, False),
+    "deduplicate_observations": (sq.deduplicate_observations, rq.DEDUPLICATE_OBSERVATIONS_SQL, False),
+    "latest_aircraft": (stq.latest_aircraft, rq.LATEST_AIRCRAFT_SQL, False),
     "next_index": (fq.next_index, fq.NEXT_INDEX_SQL, False),
     "linear_fit": (fq.linear_fit, fq.LINEAR_FIT_SQL, False),
     "forecast_linear": (fq.forecast_linear, fq.FORECAST_LINEAR_SQL, False),

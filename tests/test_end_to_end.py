@@ -12,6 +12,7 @@ from skytally.plans.ingest_queries import landed
 from skytally.schemas import SUMMARY_SCHEMA
 from skytally.sources.csv_reports import read_report_csv
 from skytally.sources.tables import stream_table
+from skytally.sources.versions import read_newest
 from skytally.streaming import live
 from skytally.schemas import SNAPSHOT_BODY_SCHEMA
 from skytally.streaming.ingest import start_ingest_stream
@@ -48,7 +49,7 @@ def test_stream_ingest_feeds_live_views(spark, data_root, tmp_path):
         interval=None,
     ).awaitTermination()
     batch = snapshots.flatten(snapshots.decode_snapshots(landed(spark, str(data_root / "odd"))))
-    assert _rows(spark.read.parquet(counts_view), "origin_country", "count") == _rows(
+    assert _rows(read_newest(spark, counts_view), "origin_country", "count") == _rows(
         reports.country_counts(batch), "origin_country", "count"
     )
 

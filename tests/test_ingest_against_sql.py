@@ -24,6 +24,8 @@ CASES = {
     "snapshot_top_countries": (iq.snapshot_top_countries, iq.SNAPSHOT_TOP_COUNTRIES_SQL, True),
     "snapshot_hourly_counts": (iq.snapshot_hourly_counts, iq.SNAPSHOT_HOURLY_COUNTS_SQL, True),
     "snapshot_forecast_linear": (iq.snapshot_forecast_linear, iq.SNAPSHOT_FORECAST_LINEAR_SQL, False),
+    "ingest_audit": (iq.ingest_audit, iq.INGEST_AUDIT_SQL, False),
+    "ingest_one_table": (stq.ingest_one_table, iq.INGEST_ONE_TABLE_SQL, False),
     "ingest_snapshots": (sq.ingest_snapshots, iq.INGEST_SNAPSHOTS_SQL, False),
     "ingest_stream": (stq.ingest_stream, iq.INGEST_SNAPSHOTS_SQL, False),
     "ingest_stream_rejects": (stq.ingest_stream_rejects, iq.SNAPSHOT_REJECTS_SQL, False),

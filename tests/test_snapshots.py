@@ -219,3 +219,36 @@ def test_real_cap_on_a_body_with_more_vectors(spark):
     assert counts.inserted == S.DEFAULT_CAP
     parsed = S.parse_snapshots(landed).collect()[0]
     assert parsed.states_count == S.DEFAULT_CAP + 5
+
+
+SOUND = '["a","b","C",0,0,1,2,0,false,3]'
+
+
+@pytest.mark.parametrize(
+    ("body", "outcome"),
+    [
+        ('{"time":1.9,"states":[%s,[],null,7,"[1]"]}' % SOUND, ("ok", 1, 1, 4, 0)),
+        ('{"time":"12","states":[[1,2,3,0,0,"212.5","NaN",0,1,"n/a"]]}', ("ok", None, 1, 0, 7)),
+        ('{"time":null,"states":[[null,null,null,0,0,null,null,0,null,null]]}', ("ok", None, 1, 0, 0)),
+        ("{}", ("ok", 9, 0, 0, 0)),
+        ('{"states":null}', ("null_states", None, 0, 0, 0)),
+        ('{"states":"[]"}', ("no_list", None, 0, 0, 0)),
+        ('{"states":{"a":[]}}', ("no_list", None, 0, 0, 0)),
+        ('{"states":[["a"]]}', ("short_vector", None, 0, 0, 0)),
+        ('{"states":[]} x', ("bad_json", None, 0, 0, 0)),
+        ('{"states":[]}{"states":[]}', ("bad_json", None, 0, 0, 0)),
+        ('{"states":[]},"x":1', ("bad_json", None, 0, 0, 0)),
+        ('[{"states":[]}]', ("bad_json", None, 0, 0, 0)),
+        ("{'states':[]}", ("bad_json", None, 0, 0, 0)),
+        ("{states:[]}", ("bad_json", None, 0, 0, 0)),
+        ('{"states":[],}', ("bad_json", None, 0, 0, 0)),
+        ('{"x":"a\tb"}', ("bad_json", None, 0, 0, 0)),
+        ('{"time":NaN}', ("bad_json", None, 0, 0, 0)),
+    ],
+)
+def test_audit_of_altered_bodies(spark, body, outcome):
+    landed = spark.createDataFrame([(1, body, 200, 9)], SNAPSHOT_BODY_SCHEMA)
+    row = S.audit(S.decode_snapshots(landed, details=True)).first()
+    assert (row.outcome, row.snapshot_time, row.observations, row.skipped, row.lost_values) == outcome
+    decoded = S.decode_snapshots(landed, keep_body=True)
+    assert S.flatten(decoded).count() == S.snapshot_vectors(decoded).count() == row.observations
