@@ -16,18 +16,19 @@ observations.
 
 from __future__ import annotations
 
+import sys
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from skytally.functions.columns import non_negative, round_half_even
 from skytally.operators import forest as forest_module
-from skytally.operators.forest import forest_forecast_at
+from skytally.operators.forest import Forest
 from skytally.session import checkpoint_root
 
 # Forest settings.
@@ -222,22 +223,15 @@ def forecast_linear_by_country(country_indexed: DataFrame) -> DataFrame:
     )
 
 
-_COUNTRY_FOREST_SCHEMA = StructType(
-    [
-        StructField("origin_country", StringType()),
-        StructField("n_hours", LongType()),
-        StructField("prediction", DoubleType()),
-    ]
-)
-
-
-def forecast_forest_by_country(
+def _forest_per_country(
     country_indexed: DataFrame,
-    seed: int = DEFAULT_SEED,
+    shape: Callable[[pd.DataFrame, Forest], pd.DataFrame],
+    schema: str,
+    seed: int,
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
-    """One forest per country, scored at that country's next index.
+    """What ``shape`` makes of each country's hourly series and the forest fitted on it.
 
     Each group holds one country's hourly series (one row per hour with
     rows, bounded by the calendar, not by the data volume), so a country
@@ -246,24 +240,59 @@ def forecast_forest_by_country(
     values do not depend on how groups land in tasks.
     """
 
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("hour_index")
-        country = pdf["origin_country"].iloc[0]
-        x = pdf["hour_index"].to_numpy(dtype=np.float64)
-        y = pdf["flights_per_hour"].to_numpy(dtype=np.float64)
-        n = len(pdf)
+    def fit_one(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("hour_index")
+        country = series["origin_country"].iloc[0]
         country_seed = (seed * 1_000_003 + zlib.crc32(country.encode("utf-8"))) % (2**32)
-        raw = forest_forecast_at(x, y, float(n), country_seed, num_trees, max_depth)
-        return pd.DataFrame({"origin_country": [country], "n_hours": [n], "prediction": [raw]})
+        return shape(series, Forest(series["hour_index"], series["flights_per_hour"], country_seed, num_trees, max_depth))
 
     # The grouped function and its helper module travel with the task by
     # value, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(forest_module)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return country_indexed.groupBy("origin_country").applyInPandas(fit_one, schema=schema)
 
-    raw = (
-        country_indexed.select("origin_country", "hour_index", "flights_per_hour")
-        .groupBy("origin_country")
-        .applyInPandas(fit_one, schema=_COUNTRY_FOREST_SCHEMA)
+
+def forecast_forest_by_country(
+    country_indexed: DataFrame,
+    seed: int = DEFAULT_SEED,
+    num_trees: int = NUM_TREES,
+    max_depth: int = MAX_DEPTH,
+) -> DataFrame:
+    """One forest per country, scored at that country's next index."""
+
+    def next_hour(series: pd.DataFrame, forest: Forest) -> pd.DataFrame:
+        n = len(series)
+        return pd.DataFrame(
+            {"origin_country": series["origin_country"].iloc[:1], "n_hours": n, "prediction": forest.predict(float(n))}
+        )
+
+    raw = _forest_per_country(
+        country_indexed.select("origin_country", "hour_index", "flights_per_hour"),
+        next_hour,
+        "origin_country STRING, n_hours BIGINT, prediction DOUBLE",
+        seed,
+        num_trees,
+        max_depth,
     )
     # Floored and rounded in Spark, exactly as the table-wide forecast is.
     return raw.select("origin_country", "n_hours", round_half_even(non_negative("prediction"), 2).alias("prediction"))
+
+
+def traffic_alarms(country_indexed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every country's past hours beside what its own forest expects, strays marked.
+
+    Columns: ``origin_country, hour_slot, actual, expected, alarm``. An hour is an alarm if it
+    differs from ``expected`` by more than three times the root mean square of the country's differences.
+    """
+
+    def compare(series: pd.DataFrame, forest: Forest) -> pd.DataFrame:
+        actual = series["flights_per_hour"].to_numpy()
+        # Rounding must not carry a mean of counts beyond them.
+        expected = np.clip(forest.predict(series["hour_index"]), actual.min(), actual.max())
+        apart = np.abs(actual - expected)
+        alarm = apart > 3 * np.sqrt(np.mean(apart**2))
+        return series[["origin_country", "hour_slot"]].assign(actual=actual, expected=expected, alarm=alarm)
+
+    schema = "origin_country STRING, hour_slot STRING, actual BIGINT, expected DOUBLE, alarm BOOLEAN"
+    return _forest_per_country(country_indexed, compare, schema, seed)

@@ -141,6 +141,11 @@ def forecast_linear_by_country(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_linear_by_country(country_indexed_trend(spark, root))
 
 
+def traffic_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Past hours in which a country's traffic strayed far from what its own forest expects."""
+    return forecast.traffic_alarms(country_indexed_trend(spark, root))
+
+
 def forecast_forest_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Forest next-hour forecast per country."""
     return forecast.forecast_forest_by_country(country_indexed_trend(spark, root))

@@ -164,6 +164,9 @@ def _brute_force_forest(x, y, at, seed, num_trees=100, max_depth=6):
                     best, best_gain = b, gain
             if best is None:
                 break
+            # Points that were not drawn go to the nearer side.
+            drawn = best + 1 + int(np.flatnonzero(w[best + 1:hi])[0])
+            best = int(np.flatnonzero(x <= (x[best] + x[drawn]) / 2)[-1])
             if at > (x[best] + x[best + 1]) / 2:
                 lo = best + 1
             else:
@@ -208,3 +211,23 @@ def test_forest_helper_laws_on_any_series(counts, seed):
     assert at_next == forest_forecast_at(x, y, float(len(counts)), seed, num_trees=20)
     constant = forest_forecast_at(x, np.full(len(counts), 7.0), float(len(counts)), seed, num_trees=20)
     assert constant == pytest.approx(7.0)
+
+
+def test_traffic_alarms(spark):
+    steps = [10] * 40 + [90] * 40
+    strays = [20] * 30 + [500] + [20] * 30
+    indexed = _country_indexed_hours(spark, {"Aland": [7] * 30, "Borduria": steps, "Carpania": strays, "Dacia": [3]})
+    found: dict[str, list] = {}
+    for r in sorted(FC.traffic_alarms(indexed).collect()):
+        found.setdefault(r.origin_country, []).append(r)
+    assert all(r.expected == r.actual and not r.alarm for r in found["Aland"] + found["Dacia"])
+    assert [r.actual for r in found["Borduria"]] == steps
+    middle = range(36, 44)
+    assert all((r.expected < 50) == (i < 40) for i, r in enumerate(found["Borduria"]) if i not in middle)
+    # Trees that did not draw an hour next to the stray one may count it with that.
+    assert {30} <= {i for i, r in enumerate(found["Carpania"]) if r.alarm} <= {29, 30, 31}
+
+
+def _country_indexed_hours(spark, series):
+    rows = [(c, f"2026-03-{2 + i // 24:02d} {i % 24:02d}:00:00", n) for c, counts in series.items() for i, n in enumerate(counts)]
+    return FC.country_hour_index(spark.createDataFrame(rows, "origin_country STRING, hour_slot STRING, flights_per_hour BIGINT"))
