@@ -20,6 +20,8 @@ from __future__ import annotations
 import html
 import json
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import reduce
@@ -57,45 +59,94 @@ MARKS = frozenset(
 MERGED_PARTS = 64
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|template|noscript|svg|iframe|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)""",
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^'">])*+)>|<[!?][^>]*>|(?P<text>[^<]+|<)""",
     re.S | re.I,
 )
+_QUOTED = re.compile(r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))""")
+#: Levels of the tree of a page.
+DEEPEST = 100
 _HINTS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def tokens(page: str) -> Iterator[re.Match | str]:
+    """Tags, comments and texts in order; the bracket of a tag that never ends is text.
+
+    To find out that a tag never ends takes a look at all that follows. Seen from a later tag, that has the same
+    end unless the tag lies in quotes as seen from all earlier ones. So at most three such looks are needed, one for
+    each way to be in or out of quotes.
+    """
+    at, last, looks = 0, page.rfind(">"), []
+    while at < len(page):
+        opens = page[at] == "<" and not page.startswith("<!--", at)
+        if opens and (at > last or any(not _in_span(at, *look) for look in looks)):
+            yield "<"
+            at += 1
+            continue
+        token = _TOKEN.match(page, at)
+        yield token if token["text"] is None else token["text"]
+        if opens and token["text"] and page[at + 1 : at + 3].lstrip("/")[:1].isalpha():
+            quoted = [m.span() for m in _QUOTED.finditer(page, at)]
+            looks.append(([begin for begin, _ in quoted], [end for _, end in quoted]))
+        at = token.end()
+
+
+def _in_span(at: int, begins: list[int], ends: list[int]) -> bool:
+    i = bisect_right(begins, at) - 1
+    return i >= 0 and ends[i] > at
+
+
 def parse(page: str) -> list:
     """The page as a tree: an element is [tag, children, hints], a text a string; end tags left out are supplied.
 
-    Hints are its classes, id and role in lower case.
+    Hints are its classes, id and role in lower case. Elements below level ``DEEPEST`` follow each other on that
+    level, and go on in a new element after one inside them.
     """
     root: list = ["", [], []]
-    stack = [root]
-    for token in _TOKEN.finditer(page):
-        if (text := token["text"]) is not None:
-            children = stack[-1][1]
-            if children and isinstance(children[-1], str):
-                children[-1] += text
-            else:
-                children.append(text)
+    # The open elements, each with its tag and where its content goes.
+    stack, counts, texts = [("", root)], Counter(), []
+
+    def flush() -> None:
+        if not texts:
+            return
+        tag, place = stack[-1]
+        if len(stack) > DEEPEST and (level := stack[DEEPEST - 1][1][1])[-1] is not place:
+            place = [place[0], [], place[2]]
+            level.append(place)
+            stack[-1] = tag, place
+        place[1].append("".join(texts))
+        texts.clear()
+
+    def close() -> str:
+        flush()
+        tag = stack.pop()[0]
+        counts[tag] -= 1
+        return tag
+
+    for token in tokens(page):
+        if isinstance(token, str):
+            texts.append(token)
             continue
         tag = (token["tag"] or "").lower()
         if tag not in BLOCKS:
             if tag == "br":
-                stack[-1][1].append(" ")
+                texts.append(" ")
             continue
         if token["end"]:
-            if any(node[0] == tag for node in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while counts[tag] and close() != tag:
+                pass
             continue
-        ended = ENDS.get(tag, {"p"})
-        while stack[-1][0] in ended:
-            stack.pop()
+        while stack[-1][0] in ENDS.get(tag, {"p"}):
+            close()
+        flush()
         hints = [h for m in _HINTS.finditer(token["rest"]) for h in (m[1] or m[2] or m[3] or "").lower().split()]
+        if len(stack) > DEEPEST and is_furniture(stack[-1][1], True):
+            hints.append("ad")  # it lies in furniture, which the tree does not show here
         node = [tag, [], hints]
-        stack[-1][1].append(node)
+        stack[min(len(stack), DEEPEST) - 1][1][1].append(node)
         if tag not in VOID:
-            stack.append(node)
+            stack.append((tag, node))
+            counts[tag] += 1
+    flush()
     return root
 
 
@@ -115,11 +166,16 @@ def is_furniture(node: list, in_article: bool) -> bool:
     return not MARKS.isdisjoint(hints)
 
 
+def is_surely_furniture(node: list) -> bool:
+    """Whether an element is furniture however much text it has: a form or a word of a longer hint is not enough."""
+    return node[0] in FURNITURE - {"form"} or not MARKS.isdisjoint(node[2])
+
+
 def clear_furniture(root: list) -> list:
     """The page with its furniture emptied.
 
-    What looks like furniture stays if it encloses the article, or most of the
-    text of the article or of a page without one.
+    What looks like furniture stays if it encloses the article. What may be furniture, such as a form or a
+    class "with-sidebar", also stays if it holds most of the text of the article or of a page without one.
     """
     sizes: dict[int, int] = {}
     articles: list[tuple[int, bool, list[list]]] = []
@@ -151,7 +207,8 @@ def clear_furniture(root: list) -> list:
         for child in node[1]:
             if isinstance(child, str):
                 continue
-            kept = id(child) in enclosing or (in_scope and sizes.get(id(child), 0) > most)
+            most_text = in_scope and sizes.get(id(child), 0) > most and not is_surely_furniture(child)
+            kept = id(child) in enclosing or most_text
             if not kept and is_furniture(child, in_article):
                 child[1].clear()
             else:

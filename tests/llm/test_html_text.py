@@ -31,6 +31,17 @@ def test_a_page_alone_and_deep_nesting():
     assert main_text("<div>" * 300 + "deep" + "</div>" * 300, None) == "deep"
 
 
+def test_ten_thousand_levels():
+    inner = "<p>in</p>after<aside><div>Advert<div>more</div>end</div></aside>last"
+    assert main_text("<div>a" * 10_000 + inner + "</div>b" * 10_000, None).split("\n") == ["a"] * 9_999 + ["a", "in", "after", "last"] + ["b"] * 10_000
+
+
+@pytest.mark.parametrize("piece", ['<a href="x ', "<a href='x ", '<a b="c>', "<div class='\"' ", "<script ", "<!-", "</p", '<a "\'>', "<"])
+@pytest.mark.parametrize("end", ["", ">", '">'])
+def test_broken_tags_take_linear_time(piece, end):
+    assert isinstance(main_text("Text <p>" + piece * (2_000_000 // len(piece)) + end, None), str)
+
+
 def test_text_beside_the_largest_element_stays(spark):
     page = "<body><nav>Menu</nav><h1>Title {0}</h1><div><p>First {0}, much the longest of all</p><div><p>Second</p></div></div><p>Last {0}</p></body>"
     pages = spark.createDataFrame([(i, f"http://h.test/{i}", page.format(i)) for i in range(6)], "page_id int, url string, html string")
@@ -47,6 +58,10 @@ def test_text_beside_the_largest_element_stays(spark):
         ('<article><p>Text<section id="related-work"><h2 id="search-results">Head</h2>Work</section><div class="x ad">Buy</div></article>', "Text\nHead\nWork"),
         ('<div><p>The text of this page</div><aside><article>Teaser</article></aside>', "The text of this page"),
         ('<article>Post</article><div id="comments"><article>A comment longer than the post</article></div>', "Post"),
+        ('<p>Short post</p><div class="comments"><p>A reader has a lot more to say about all this</div>', "Short post"),
+        ('<article><p>Short</p><div class="ad">An advert that is far longer than the text</div></article>', "Short"),
+        ("<p>Short</p><footer>A footer that is far longer than the text</footer>", "Short"),
+        ('a < b <a title="x > y">link</a> <i', "a < b link <i"),
         ('<nav>A menu that is longer than the text</nav><p>Text', "Text"),
     ],
 )
