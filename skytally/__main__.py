@@ -123,9 +123,11 @@ def main(argv: list[str] | None = None) -> int:
         query.awaitTermination()
     elif args.command == "apply-changes":
         from skytally.plans import change_jobs
-        from skytally.plans.change_queries import change_events
+        from skytally.sources.tables import stream_table
 
-        state = change_jobs.apply_changes(change_events(spark, args.tables), args.target)
+        feed = stream_table(spark, args.tables, "change_events")
+        change_jobs.start_merging(feed, args.target, f"{args.target}/checkpoint").awaitTermination()
+        state = change_jobs.applied_state(spark, args.target)
         print(f"version {state.version}, applied through change {state.last_change_seq}")
     elif args.command == "forecast":
         from skytally.operators import forecast

@@ -85,3 +85,29 @@ def test_change_new_values_keep_repeats_and_drop_deletes(spark):
     rows = changes.change_new_values(feed).collect()
     assert len(rows) == 9
     assert sum(1 for r in rows if r.id == "c") == 3
+
+
+def test_a_run_rewrites_only_the_parts_of_its_documents(spark, tmp_path):
+    target = str(tmp_path / "docs")
+    many = [(i, None, _doc(f"d{i}", "Aland", i), T0) for i in range(300)]
+    first = change_jobs.apply_changes(spark.createDataFrame(many, CHANGE_EVENT_SCHEMA), target)
+    assert set(first.parts.values()) == {1} and len(first.parts) == change_jobs.PARTS
+    new = [(400, _doc("d7", "Aland", 7), None, T0), (401, None, _doc("d9", "Aland", 99), T0), (3, None, _doc("d3", "Old", 0), T0)]
+    second = change_jobs.apply_changes(spark.createDataFrame(new, CHANGE_EVENT_SCHEMA), target)
+    assert len(list((tmp_path / "docs/latest/version=2").glob("part=*"))) == list(second.parts.values()).count(2)
+    expected = {f"d{i}": i for i in range(300) if i != 7} | {"d9": 99}
+    assert {r.id: r.timestamp for r in change_jobs.current_documents(spark, target).collect()} == expected
+
+
+def test_a_streamed_feed_is_read_once(spark, tmp_path):
+    from skytally.sources.tables import stream_table
+
+    root, target = str(tmp_path / "tables"), str(tmp_path / "docs")
+    for part in (FEED[:6], FEED[6:], []):
+        if part:
+            spark.createDataFrame(part, CHANGE_EVENT_SCHEMA).write.mode("append").parquet(f"{root}/change_events.parquet")
+        query = change_jobs.start_merging(stream_table(spark, root, "change_events"), target, f"{target}/checkpoint")
+        query.awaitTermination()
+        # The third run finds no new file.
+        assert sum(p["numInputRows"] for p in query.recentProgress) == len(part)
+    assert _current(change_jobs.current_documents(spark, target)) == [("a", 10), ("c", 30), ("d", 40)]
