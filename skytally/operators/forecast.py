@@ -200,10 +200,13 @@ def country_hour_index(country_trend: DataFrame) -> DataFrame:
     """Number each country's hourly rows from 0 in hour order.
 
     The window is partitioned by country, so each country's series is
-    numbered in its own task after the shuffle by country.
+    numbered in its own task after the shuffle by country. That has a given
+    number of partitions: by their size the short series would be put together
+    in one task, but what follows, such as fitting a forest, can be costly.
     """
+    tasks = int(country_trend.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = Window.partitionBy("origin_country").orderBy("hour_slot")
-    return country_trend.select(
+    return country_trend.repartition(tasks, "origin_country").select(
         "origin_country",
         (F.row_number().over(w) - 1).cast("long").alias("hour_index"),
         "hour_slot",

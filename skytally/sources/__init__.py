@@ -1,24 +1 @@
 """Table layout, readers, writers and CSV reports."""
-
-from skytally.sources.csv_reports import read_report_csv, write_report_csv
-from skytally.sources.tables import (
-    TABLE_SCHEMAS,
-    append_table,
-    ensure_table,
-    read_table,
-    replace_table,
-    stream_table,
-    table_path,
-)
-
-__all__ = [
-    "TABLE_SCHEMAS",
-    "append_table",
-    "ensure_table",
-    "read_report_csv",
-    "read_table",
-    "replace_table",
-    "stream_table",
-    "table_path",
-    "write_report_csv",
-]
