@@ -6,12 +6,16 @@ and a hierarchical bitmap over the ranks gives the smallest one in use by
 find-first-set. Positions whose parts have changed since are skipped when they
 come up. The work grows in proportion to a pre-token's length, so a text that is
 one long run of letters is no special case.
+
+Many pre-tokens share one queue: each bucket then holds the positions of a merge
+in all of them, and the merge is applied to these at once.
 """
 
 from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,12 @@ from skytally.llm.common import by_value, map_columns, read_table, tokenizer_fil
 #: The vocabulary's split pattern: contractions, letters, numbers, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_TOKENS = 600_000
+#: Longer pre-tokens are not remembered.
+REMEMBERED_CHARS = 64
+#: Characters of text that are split at once, and of new pre-tokens that are merged at once.
+TEXT_CHARS, TOKEN_CHARS = 4_000_000, 1_000_000
+#: Stands for a missing rank, a part that is gone, and the space between pre-tokens.
+NONE = 1 << 30
 
 
 class RankQueue:
@@ -95,18 +105,136 @@ def merge_bytes(token: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
     return ids
 
 
+def in_batches(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
+    """``texts`` in lists of about ``chars`` characters; a longer text is in a list that ends with it."""
+    batch, size = [], 0
+    for text in texts:
+        batch.append(text)
+        size += len(text)
+        if size >= chars:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+class TokenMerger:
+    """Merges many pre-tokens at once.
+
+    ``pairs`` holds, in ascending order, the pairs of ids that merge, as
+    ``left << 32 | right``, ``ranks`` their ranks and ``ids`` the id that the merge of
+    each rank makes. ``inner`` has the ids of the 256 bytes, ``last`` those of
+    bytes at the end of a pre-token. ``alone`` gives the ids of a single pre-token.
+    """
+
+    def __init__(self, tables: tuple[np.ndarray, ...], alone: Callable[[str], list[int]]):
+        self.pairs = tables[0]
+        self.ranks, self.ids, self.inner, self.last = (t.astype(np.int32) for t in tables[1:])
+        self.alone, self.queue = alone, RankQueue(len(self.ids))
+
+    def merge(self, tokens: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each of some different, non-empty pre-tokens, as little-endian 32-bit integers."""
+        merged = {}
+        for batch in in_batches(tokens, TOKEN_CHARS):
+            merged.update(zip(batch, self._merge(batch), strict=True))
+        return merged
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], np.int32(NONE))
+
+    def _push(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        positions, ranks = positions[order], ranks[order]
+        cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+        for rank, begin, end in zip(ranks[cuts[:-1]].tolist(), cuts[:-1], cuts[1:], strict=True):
+            self.queue.push(rank, positions[begin:end])
+
+    def _merge(self, tokens: list[str]) -> list[bytes]:
+        encoded = [t.encode() for t in tokens]
+        content = np.frombuffer(b"\0".join(encoded) + b"\0", np.uint8)
+        gaps = np.cumsum([len(t) + 1 for t in encoded]) - 1
+        size = len(content)
+        part = self.inner[content]  # the id of the part that begins here
+        part[gaps - 1] = self.last[content[gaps - 1]]
+        part[gaps] = NONE
+        after, before = np.arange(1, size + 1, dtype=np.int32), np.arange(-1, size - 1, dtype=np.int32)  # where the next part and the one before begin
+        after[-1] = size - 1
+        rank = self._rank(part, part[after])  # of the merge with the next part
+        disordered = []
+        starts = np.flatnonzero(rank < NONE)
+        if len(starts):
+            self._push(starts, rank[starts])
+        while self.queue.top:
+            now, found = self.queue.pop()
+            at = np.concatenate(found)
+            at = at[rank[at] == now]
+            if (rank[after[at]] == now).any():
+                at = _every_other(np.sort(at), after)
+            gone = after[at]
+            touching = at[rank[after[gone]] == now]  # the next merge follows at once; before it, its first part was there
+            if len(touching):
+                follows = part[after[after[touching]]]
+                disordered.append(touching[self._rank(np.full(len(touching), self.ids[now]), follows) < now])
+            part[at], part[gone], rank[gone] = self.ids[now], NONE, NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            rank[at] = -1
+            left = before[at]
+            starts = np.concatenate((at, left[rank[left] >= 0]))
+            rank[starts] = new = self._rank(part[starts], part[after[starts]])
+            starts, new = starts[new < NONE], new[new < NONE]
+            if len(starts):
+                self._push(starts, new)
+                disordered.append(starts[new < now])
+        kept = part < NONE
+        packed, ends = part[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept)[gaps]).tolist()
+        merged = [packed[begin:end] for begin, end in zip([0, *ends[:-1]], ends, strict=True)]
+        # A merge that comes before the one that made it possible should have come before others of that rank, too.
+        if disordered:
+            for i in np.unique(np.searchsorted(gaps, np.concatenate(disordered))).tolist():
+                merged[i] = array("I", self.alone(tokens[i])).tobytes()
+        return merged
+
+
+def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Of merges in ascending order that overlap in a row, the first, third and so on."""
+    place = np.arange(len(at))
+    begins = np.ones(len(at), bool)
+    begins[1:] = after[at[:-1]] != at[1:]
+    return at[(place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0]
+
+
 class TokenIds(dict):
-    """Pre-tokens' ids as little-endian 32-bit integers, each merged once as long as there is room to remember it."""
+    """Pre-tokens' ids as little-endian 32-bit integers, kept as long as there is room to remember them."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], tables: tuple[np.ndarray, ...]):
         super().__init__()
-        self.ranks, self.queue = ranks, RankQueue(max(ranks.values()) + 1)
-
-    def __missing__(self, token: str) -> bytes:
-        ids = array("I", merge_bytes(token.encode(), self.ranks, self.queue)).tobytes()
-        if len(self) < REMEMBERED_TOKENS:
-            self[token] = ids
-        return ids
+        queue = RankQueue(max(ranks.values()) + 1)
+        self.merger = TokenMerger(tables, lambda token: merge_bytes(token.encode(), ranks, queue))
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its pre-tokens."""
+        used = set().union(*texts)
+        new = used.difference(self)
+        if len(self) + len(new) > REMEMBERED_TOKENS:
+            self.clear()
+            new = used
+        self.update(self.merger.merge(new))
+        encoded = [b"".join(map(self.__getitem__, tokens)) for tokens in texts]
+        for token in new:
+            if len(token) > REMEMBERED_CHARS:
+                del self[token]
+        return encoded
+
+
+def merge_tables(ranks: dict[bytes, int]) -> tuple[np.ndarray, ...]:
+    """The tables of a ``TokenMerger`` for a vocabulary in which a token's rank is also its id."""
+    halves = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
+    pairs = np.array(sorted((a << 32 | b, rank) for a, b, rank in halves if a is not None and b is not None), np.int64)
+    single = np.array([ranks[bytes([i])] for i in range(256)])
+    return pairs[:, 0], pairs[:, 1], np.arange(max(ranks.values()) + 1), single, single
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -122,17 +250,18 @@ def encode_texts(
     Text that looks like a special token is encoded as ordinary text. Null and
     empty texts have no ids. A ``token_ids`` column of ``docs`` is replaced.
     """
-    content = docs.sparkSession.sparkContext.broadcast(tokenizer_file(file, tokenizer_folder))
+    ranks = read_ranks(tokenizer_file(file, tokenizer_folder))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, merge_tables(ranks)))
     by_value(__name__)
 
     def make():
         import regex
 
-        known, split = TokenIds(read_ranks(content.value)), regex.compile(SPLIT).findall
+        known, split = TokenIds(*vocabulary.value), regex.compile(SPLIT).findall
 
         def encode(texts: pa.Array) -> list[pa.Array]:
-            ids = (b"".join(map(known.__getitem__, split(t.as_py() or ""))) for t in texts)
-            return [pa.array(ids, pa.binary())]
+            batches = in_batches((t.as_py() or "" for t in texts), TEXT_CHARS)
+            return [pa.array((ids for batch in batches for ids in known.encode([split(t) for t in batch])), pa.binary())]
 
         return encode
 

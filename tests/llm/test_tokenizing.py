@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from skytally.llm.byte_bpe import SPLIT, decode_ids, encode_texts, read_ranks
+from skytally.llm.byte_bpe import SPLIT, RankQueue, TokenMerger, decode_ids, encode_texts, merge_bytes, merge_tables, read_ranks
 from skytally.llm.common import tokenizer_file
 from skytally.llm.packing import closest_fill, pack_documents
 from tests.llm.helpers import prose
@@ -30,6 +30,28 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark):
         assert row.decoded.decode() == (row.text or "")
 
 
+def merged_one_by_one(token, ranks):
+    parts = [bytes([b]) for b in token.encode()]
+    while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]:
+        i = min(found)[1]
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[part] for part in parts]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_merging_many_tokens_at_once_keeps_the_order_of_merges(seed):
+    """Vocabularies in random order, in which a longer token can come before its parts."""
+    pick = random.Random(seed)
+    longer = sorted({"".join(pick.choices("ab", k=pick.randint(2, 5))) for _ in range(20)})
+    pick.shuffle(longer)
+    ranks = {bytes([i]): i for i in range(256)} | {t.encode(): 256 + i for i, t in enumerate(longer)}
+    queue = RankQueue(len(ranks))
+    merger = TokenMerger(merge_tables(ranks), lambda token: merge_bytes(token.encode(), ranks, queue))
+    tokens = {"".join(pick.choices("abc", k=pick.randint(1, 30))) for _ in range(60)} - set(longer)
+    for token, ids in merger.merge(tokens).items():
+        assert np.frombuffer(ids, "<u4").tolist() == merged_one_by_one(token, ranks)
+
+
 def test_packed_pieces_hold_every_id_once_without_padding(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     library.encode_special_tokens = True
