@@ -11,6 +11,9 @@ into sequences whose lengths are powers of two, which need no padding either.
 
 from __future__ import annotations
 
+import itertools
+import json
+import re
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -22,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.llm.byte_bpe import TokenMerger
 from skytally.llm.common import by_value, read_table, tokenizer_file
 
 CAPACITY = 4096
@@ -31,53 +35,57 @@ REMEMBERED_WORDS = 1_000_000
 #: What the tokenizer treats as white space, which it drops: Unicode's White_Space.
 #: str.split() also splits at these four separators, which are text to the tokenizer.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
+_CLOSING_MARKS = ".,;:!?"
+#: Letters that the tokenizer puts in lower case one by one, as str.lower() does, and does not compose.
+_LATIN = re.compile("[\\x00-\u024f]*").fullmatch
 PIECE_SCHEMA = (
     "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
+def merge_tables(model: str) -> tuple[np.ndarray, ...]:
+    """The tables of a ``TokenMerger`` from a tokenizer file whose tokens are written in letters for bytes."""
+    bpe = json.loads(model)["model"]
+    ids = bpe["vocab"]
+    # Visible Latin-1 characters stand for themselves; the other bytes take the characters from 256 on.
+    visible, others = {*range(33, 127), *range(161, 173), *range(174, 256)}, itertools.count(256)
+    letters = [chr(b if b in visible else next(others)) for b in range(256)]
+    merges = np.array([(ids[a] << 32 | ids[b], rank, ids[a + b]) for rank, (a, b) in enumerate(bpe["merges"])])
+    by_pair = merges[np.argsort(merges[:, 0])]
+    inner, last = ([ids[letter + end] for letter in letters] for end in ("", bpe["end_of_word_suffix"]))
+    return by_pair[:, 0], by_pair[:, 1], merges[:, 2], np.array(inner), np.array(last)
+
+
 class WordIds(dict):
     """Ids of white-space separated words as little-endian 32-bit integers, each encoded once while it is remembered."""
 
-    def __init__(self, model: str):
+    def __init__(self, model: str, tables: tuple[np.ndarray, ...]):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        #: Ids that end a run of letters, a number or a run of other characters.
-        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        super().__init__()
+        self.merger = TokenMerger(tables, lambda run: self.tokenizer.encode(run, add_special_tokens=False).ids)
 
     def learn(self, texts: list[str]) -> None:
         """Encode the words of ``texts`` that are not remembered yet."""
         words: set[str] = set()
         for text in texts:
             words.update(text.split())
-        new = [w for w in words if w not in self]
+        new = words.difference(self)
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
-            new = list(words)
-        runs = {w: _runs(w) for w in new}
-        self._learn_each([w for w in new if not runs[w]])
-        plain = [w for w in new if runs[w]]
-        for begin in range(0, len(plain), 10_000):
-            part = plain[begin : begin + 10_000]
-            # Encoding many words as one text is several times faster; their runs tell where each one ends.
-            (encoded,) = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4")
-            ends = np.flatnonzero(self.closing[ids]) + 1
-            last = np.cumsum([runs[w] for w in part]) - 1
-            if len(ends) != last[-1] + 1:  # lower-casing has split a word into more runs
-                self._learn_each(part)
-                continue
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(part, ends[last].tolist(), strict=True):
-                self[word] = packed[4 * start : 4 * end]
-                start = end
-
-    def _learn_each(self, words: list[str]) -> None:
-        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            new = words
+        runs = {w: _letters(w) for w in new}
+        ids = self.merger.merge(set(filter(None, runs.values())))
+        marks = {mark: _packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in _CLOSING_MARKS}
+        others = []
+        for word, run in runs.items():
+            if not run:
+                others.append(word)
+            else:
+                self[word] = ids[run] if word[-1] not in marks else ids[run] + marks[word[-1]]
+        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self[word] = _packed(encoded.ids)
 
     def encode(self, text: str) -> bytes:
@@ -92,9 +100,10 @@ class WordIds(dict):
             yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids) if odd else self.encode(text)
 
 
-def _runs(word: str) -> int:
-    """1 for letters only, 2 for letters and a closing mark, 0 for any other word."""
-    return 1 if word.isalpha() else 2 if word[-1] in ".,;:!?" and word[:-1].isalpha() else 0
+def _letters(word: str) -> str:
+    """The letters, in lower case, of a Latin word with at most one closing mark; nothing for any other word."""
+    letters = (word[:-1] if word[-1] in _CLOSING_MARKS else word).lower()
+    return letters if letters.isalpha() and (letters.isascii() or _LATIN(word)) else ""
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -199,13 +208,15 @@ def pack_documents(
     Columns other than ``key`` and ``text`` are left out. Memory is bounded by the
     pool and the longest text.
     """
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer_file("word_bpe_49k.json", tokenizer_folder).decode())
+    model = tokenizer_file("word_bpe_49k.json", tokenizer_folder).decode()
+    vocabulary = docs.sparkSession.sparkContext.broadcast((model, merge_tables(model)))
     by_value(__name__)
+    by_value(TokenMerger.__module__)
     key_type = docs.schema[key].dataType.simpleString()
     names = [key, *(f.split()[0] for f in PIECE_SCHEMA.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(model.value), _packed([END_OF_TEXT])
+        words, end = WordIds(*vocabulary.value), _packed([END_OF_TEXT])
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def packed() -> pa.RecordBatch:
