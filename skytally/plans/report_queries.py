@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import reports, sql_views
+from skytally.operators import reports, sql_views, traffic
 from skytally.schemas import require_columns
 from skytally.sources.tables import read_table, table_path
 
@@ -106,6 +106,11 @@ def daily_top_countries(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_top_countries(observations(spark, root))
 
 
+def traffic_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Different aircraft by country, day and hour, with all totals."""
+    return traffic.traffic_cube(observations(spark, root))
+
+
 def hourly_mean_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Finite-velocity count and mean per UTC hour."""
     return reports.hourly_mean_velocity(observations(spark, root))
@@ -260,3 +265,42 @@ LATEST_AIRCRAFT_SQL = f"""
 SELECT id, {_OBSERVATION_FIELDS} FROM flight_observations WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY "timestamp" DESC, id DESC) = 1
 """
+
+MAP_TILES_SQL = """
+WITH placed AS (
+    SELECT icao24, timestamp, (longitude + 180) / 360 AS east, tan(radians(latitude)) + 1 / cos(radians(latitude)) AS stretched
+    FROM flight_observations
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND isfinite(latitude) AND isfinite(longitude)
+), tiled AS (
+    SELECT icao24, timestamp, CAST(zoom AS INTEGER) AS zoom,
+           CAST(greatest(0, least(pow(2, zoom) - 1, floor(pow(2, zoom) * east))) AS INTEGER) AS x,
+           CAST(CASE WHEN stretched > 0
+                THEN greatest(0, least(pow(2, zoom) - 1, floor(pow(2, zoom) * (1 - ln(stretched) / pi()) / 2)))
+                ELSE pow(2, zoom) - 1 END AS INTEGER) AS y
+    FROM placed, range(11) AS zooms(zoom)
+)
+SELECT zoom, x, y, count(*) AS positions, count(DISTINCT icao24) AS aircraft, max(timestamp) AS last_seen
+FROM tiled GROUP BY zoom, x, y
+"""
+
+TRAFFIC_CUBE_SQL = f"""
+WITH seen AS (
+    SELECT icao24, timestamp, coalesce(NOT on_ground, false) AS airborne, origin_country, {HOUR_LABEL_SQL} AS hour
+    FROM flight_observations WHERE icao24 IS NOT NULL AND timestamp IS NOT NULL
+), scoped AS (
+    SELECT false AS all_countries, * FROM seen
+    UNION ALL SELECT true, * REPLACE (NULL AS origin_country) FROM seen
+), timed AS (
+    SELECT *, unnest([hour, split_part(hour, ' ', 1), 'all']) AS period FROM scoped
+), instants AS (
+    SELECT all_countries, origin_country, period, timestamp, count(DISTINCT icao24) AS together FROM timed GROUP BY ALL
+), peaks AS (
+    SELECT all_countries, origin_country, period, max(together) AS peak FROM instants GROUP BY ALL
+), counts AS (
+    SELECT all_countries, origin_country, period, count(DISTINCT icao24) AS aircraft,
+           count(DISTINCT icao24) FILTER (WHERE airborne) AS airborne
+    FROM timed GROUP BY ALL
+)
+SELECT c.*, p.peak FROM counts c JOIN peaks p
+  ON c.all_countries = p.all_countries AND c.period = p.period AND c.origin_country IS NOT DISTINCT FROM p.origin_country
+"""

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators import reports
+from skytally.operators import reports, traffic
 from skytally.plans import jobs
 from skytally.plans.ingest_queries import landed
 from skytally.plans.report_queries import checked_observations, observations
 from skytally.schemas import OBSERVATION_COLUMNS, SUMMARY_SCHEMA
 from skytally.session import work_dir
 from skytally.sources.csv_reports import write_report_csv
+from skytally.sources.tables import replace_table
 from skytally.sources.versions import write_version
 
 
@@ -80,3 +81,10 @@ def observations_by_date(spark: SparkSession, root: str) -> DataFrame:
     return jobs.rewrite_by_date(observations(spark, root), f"{work_dir(spark, 'by-date')}/flight_observations")
 
 
+def map_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Write the live map's tiles in a folder for each zoom, so that a map reads only its own, and read them back."""
+    tiles = traffic.map_tiles(observations(spark, root))
+    path = f"{work_dir(spark, 'tiles')}/map_tiles"
+    # Each zoom has few files: its tiles are brought together by place before they are written.
+    replace_table(tiles.repartition("zoom", F.expr("x DIV 256")), path, ["zoom"])
+    return spark.read.schema(tiles.schema).parquet(path).select(*tiles.columns)

@@ -33,6 +33,8 @@ CASES = {
     "country_hourly_counts": (rq.country_hourly_counts, rq.COUNTRY_HOURLY_COUNTS_SQL, False),
     "daily_top_countries": (rq.daily_top_countries, rq.DAILY_TOP_COUNTRIES_SQL, False),
     "hourly_mean_velocity": (rq.hourly_mean_velocity, rq.HOURLY_MEAN_VELOCITY_SQL, True),
+    "map_tiles": (sq.map_tiles, rq.MAP_TILES_SQL, False),
+    "traffic_cube": (rq.traffic_cube, rq.TRAFFIC_CUBE_SQL, False),
     "hour_index": (fq.hour_index, fq.HOUR_INDEX_SQL, False),
     "forecast_backtest": (fq.forecast_backtest, fq.FORECAST_BACKTEST_SQL, False),
     "flight_legs": (flq.flight_legs, flq.FLIGHT_LEGS_SQL, False),
