@@ -4,8 +4,8 @@ A lexicon is learned from labelled rows: words and word beginnings that occur
 far more often in toxic texts than chance allows. Every text then becomes a short
 vector: densities of lexicon words, how many of them are near a second-person
 pronoun, capitals, punctuation, and words obfuscated with look-alike characters.
-The trees are fitted on most of the labelled rows and calibrated with an isotonic
-regression on the others, so a score is a probability.
+The lexicon and the trees are fitted on most of the labelled rows and calibrated with
+an isotonic regression on the others, so a score is a probability.
 """
 
 from __future__ import annotations
@@ -136,8 +136,9 @@ class ToxicityModel:
 
     def __init__(self, labelled: DataFrame):
         """Fit on rows (text, label), which should be stored, as they are read several times."""
-        self.lexicon = learn_lexicon(labelled)
+        # The calibration needs rows that neither the lexicon nor the trees have seen.
         fold = F.pmod(F.xxhash64("text"), F.lit(4))
+        self.lexicon = learn_lexicon(labelled.where(fold > 0))
         rows = staged(with_features(labelled.withColumn("fold", fold), self.lexicon).drop("text"), "toxicity-features")
         self.share = float(rows.agg(F.avg("label")).first()[0] or 0.0)
         kinds = rows.groupBy(F.expr("fold = 0").alias("held")).agg(F.countDistinct("label").alias("kinds")).collect()

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from corpus_pipeline import drop_unknown_language
@@ -49,6 +51,16 @@ def test_toxicity_of_new_texts(spark, toxicity):
     assert sum((r.score >= 0.5) == bool(r.doc_id % 2) for r in rows if r.doc_id < 3000) >= 58
 
 
+def test_labels_without_a_cause_give_scores_near_their_share(spark):
+    pick = random.Random(4)
+    docs = spark.createDataFrame([(i, prose(i, 25)) for i in range(1500)], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, int(pick.random() < 0.3)) for i in range(1500)], "doc_id int, toxic int")
+    new = spark.createDataFrame([(i, prose(i, 25)) for i in range(5000, 5300)], "doc_id int, text string")
+    scores = [r.score for r in fit_toxicity(docs, labels).score(new).collect()]
+    assert abs(sum(scores) / len(scores) - 0.3) < 0.08
+    assert sum(score >= 0.5 for score in scores) < 15
+
+
 def test_without_both_kinds_of_labels(spark):
     docs = spark.createDataFrame([(i, "text") for i in range(9)], "doc_id int, text string")
     labels = spark.createDataFrame([(i, 0) for i in range(9)], "doc_id int, toxic int")
