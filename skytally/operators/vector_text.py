@@ -3,19 +3,19 @@
 Spark's JSON reader re-renders numbers it reads into a text column (0.0005
 becomes 5.0E-4), and no built-in function returns a number token as
 written. Showing raw vectors item by item is the one place that needs the
-original text, so it decodes the accepted bodies with an Arrow-batched
-pandas function; the typed ingest path stays in the JVM. Spark cuts Arrow
-batches at ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
-default), so however long the bodies, a Python worker holds about that much
-body text at a time.
+original text, so it decodes the accepted bodies with an Arrow function; the
+typed ingest path stays in the JVM. Decoded items take many times the memory
+of their text, so a Python worker decodes and hands back about
+``DECODED_CHARS`` of each Arrow batch at a time, or one longer body.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ from pyspark.sql.types import ArrayType, StringType
 
 _RAW = ArrayType(ArrayType(StringType()))
 
+# Body text that is decoded before its items are handed back.
+DECODED_CHARS = 1 << 20
+
 
 def _json_text(value) -> str:
     # Numbers arrive as their source text (parse_float/parse_int=str), so
@@ -68,6 +71,21 @@ def _vectors_as_written(body: str | None, cap: int) -> list | None:
     return [[_item_text(x) for x in v] if isinstance(v, list) else None for v in states[:cap]]
 
 
+def _decoded_parts(bodies: pa.Array, cap: int) -> Iterator[pa.Array]:
+    """The vectors of ``bodies`` in order, in parts of about ``DECODED_CHARS`` of text."""
+    kind = pa.list_(pa.list_(pa.string()))
+    part, chars = [], 0
+    for item in bodies:
+        body = item.as_py()
+        part.append(_vectors_as_written(body, cap))
+        chars += len(body or "")
+        if chars >= DECODED_CHARS:
+            yield pa.array(part, kind)
+            part, chars = [], 0
+    if part:
+        yield pa.array(part, kind)
+
+
 def vectors_as_written(body: Column, cap: int) -> Column:
     """The first ``cap`` entries of ``states``, items as their source text.
 
@@ -79,8 +97,9 @@ def vectors_as_written(body: Column, cap: int) -> Column:
     # so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    @F.pandas_udf(_RAW)
-    def decode(bodies: pd.Series) -> pd.Series:
-        return pd.Series([_vectors_as_written(b, cap) for b in bodies], dtype=object)
+    @F.arrow_udf(_RAW)
+    def decode(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in bodies:
+            yield from _decoded_parts(batch, cap)
 
     return decode(body)

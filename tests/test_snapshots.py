@@ -5,9 +5,13 @@ All bodies, names and identifiers below are made up for the tests.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 import pytest
 
 from skytally.operators import snapshots as S
+from skytally.operators import vector_text
 from skytally.schemas import SNAPSHOT_BODY_SCHEMA
 
 FETCHED = 1700020000
@@ -252,3 +256,14 @@ def test_audit_of_altered_bodies(spark, body, outcome):
     assert (row.outcome, row.snapshot_time, row.observations, row.skipped, row.lost_values) == outcome
     decoded = S.decode_snapshots(landed, keep_body=True)
     assert S.flatten(decoded).count() == S.snapshot_vectors(decoded).count() == row.observations
+
+
+def test_vectors_are_handed_back_in_bounded_parts():
+    body = json.dumps({"states": [["abc", 0.5, None, [1, "x"]] * 5, None, []]})
+    bodies = pa.array([body] * 40 + [None], pa.string())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(vector_text, "DECODED_CHARS", 3 * len(body))
+        parts = list(vector_text._decoded_parts(bodies, 80000))
+    assert [len(p) for p in parts] == [3] * 13 + [2]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert rows == [[["abc", "0.5", None, '[1,"x"]'] * 5, None, []]] * 40 + [None]
