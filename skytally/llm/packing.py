@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,10 @@ from skytally.llm.common import by_value, read_table, tokenizer_file
 CAPACITY = 4096
 END_OF_TEXT = 2
 POOL_TOKENS = 32 * CAPACITY
-REMEMBERED_WORDS = 1_000_000
+#: A word takes a few hundred bytes with its ids.
+REMEMBERED_WORDS = 500_000
+#: Bytes of text that are turned into words and ids at a time; one longer text is still encoded at once.
+ENCODED_BYTES = 1 << 23
 #: What the tokenizer treats as white space, which it drops: Unicode's White_Space.
 #: str.split() also splits at these four separators, which are text to the tokenizer.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -136,8 +140,18 @@ def closest_fill(lengths: Counter, capacity: int) -> Counter:
     return picked
 
 
+def text_parts(batch: pa.RecordBatch, text: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in parts with up to ``most`` bytes in column ``text``, or one row with more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start, before = 0, 0
+    while start < len(ends):
+        end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield batch.slice(start, end - start)
+        start, before = end, ends[end - 1]
+
+
 class Packer:
-    """Fills sequences of one task; ``pieces`` collects (document, start, ids, sequence, offset)."""
+    """Fills sequences of one task; ``pieces`` collects (document, start, length, checksum of the ids, sequence, offset)."""
 
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.sequence = capacity, first_sequence
@@ -165,7 +179,7 @@ class Packer:
     def emit(self, pieces: list) -> None:
         offset = 0
         for doc, start, ids in pieces:
-            self.pieces.append((doc, start, ids, self.sequence, offset))
+            self.pieces.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), self.sequence, offset))
             offset += len(ids)
         self.sequence += 1
 
@@ -224,8 +238,8 @@ def pack_documents(
             columns = [
                 pa.array([doc[0] for doc, *_ in pieces], key_arrow),
                 pa.array([start for _, start, *_ in pieces], pa.int64()),
-                pa.array([len(ids) for _, _, ids, _, _ in pieces], pa.int64()),
-                pa.array([zlib.crc32(ids.tobytes()) for _, _, ids, _, _ in pieces], pa.int64()),
+                pa.array([length for _, _, length, *_ in pieces], pa.int64()),
+                pa.array([crc32 for _, _, _, crc32, _, _ in pieces], pa.int64()),
                 pa.array([doc[1] for doc, *_ in pieces], pa.int64()),
                 pa.array([sequence for *_, sequence, _ in pieces], pa.int64()),
                 pa.array([offset for *_, offset in pieces], pa.int64()),
@@ -233,7 +247,7 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(columns, names=names)
 
         key_arrow = None
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole, 1, ENCODED_BYTES)):
             key_arrow = batch.schema.field(0).type
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for doc_id, encoded in zip(batch.column(0).to_pylist(), words.encode_all(texts), strict=True):

@@ -4,13 +4,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from skytally.llm.byte_bpe import SPLIT, RankQueue, TokenMerger, decode_ids, encode_texts, merge_bytes, merge_tables, read_ranks
 from skytally.llm.common import tokenizer_file
-from skytally.llm.packing import closest_fill, pack_documents
+from skytally.llm.packing import closest_fill, pack_documents, text_parts
 from tests.llm.helpers import prose
 
 ODD = [None, "", " ", "a\x1cb c d e", "<|endoftext|> it's I'LL 12 345", "\n\n  x\t\ty  ", "é É 漢字 🙂🙂", "ab" * 3000, "a" * 5000, " " * 300]
@@ -99,3 +100,10 @@ def test_words_that_lower_casing_splits_are_encoded_right(spark):
     text = "plain İstanbul ΑΣ, words. İ! été it's"
     (row,) = pack_documents(spark.createDataFrame([(1, text)], "doc_id int, text string"), capacity=4096).where("start = 0").collect()
     assert row.doc_tokens == len(library.encode(text, add_special_tokens=False).ids) + 1
+
+
+def test_a_batch_is_encoded_in_parts_of_bounded_text():
+    texts = ["ab", None, "é", "longer than a part", "", "abc", "d"]
+    batch = pa.record_batch([pa.array(range(7)), pa.array(texts)], names=["doc_id", "text"])
+    parts = [part.column(0).to_pylist() for part in text_parts(batch, 1, 4)]
+    assert parts == [[0, 1, 2], [3], [4, 5, 6]]
