@@ -16,7 +16,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.common import by_value, map_columns, read_table, staged
@@ -112,10 +112,16 @@ def _roots(similar: np.ndarray) -> np.ndarray:
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of an undirected graph of edges (a, b); a component is named after its smallest node.
 
+    First each node keeps only the edge to its smallest neighbour below it, and its
+    other neighbours below are tied to that one instead. Nodes that share many
+    neighbours, as those of a large group do, then have hardly more than an edge each.
     Every round each node takes the smallest label around it, then the label of
     that label, so labels travel twice as far each round. Rounds are written down.
     """
-    both = staged(edges.where("a != b").select("a", "b").union(edges.where("a != b").select("b", "a")).distinct(), "edges")
+    down = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    down = down.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    ties = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for x in "ab" for a, b in ((x, "least"), ("least", x))]
+    both = staged(down.select(F.inline(F.array(*ties))).where("a != b").distinct(), "edges")
     labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
     while True:
         around = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))

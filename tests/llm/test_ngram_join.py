@@ -3,6 +3,8 @@ import re
 import numpy as np
 import pytest
 
+from skytally.llm import ngram_join
+from skytally.llm.common import staged
 from skytally.llm.ngram_join import banding, components, link_near_copies
 from tests.llm.helpers import prose
 
@@ -48,5 +50,18 @@ def test_components_of_a_long_chain(spark):
     assert components(edges.limit(0)).count() == 0
 
 
+def test_a_large_group_has_few_edges_for_each_node(spark, monkeypatch):
+    written = {}
+
+    def kept(df, label):
+        written.setdefault(label, staged(df, label))
+        return staged(df, label)
+
+    monkeypatch.setattr(ngram_join, "staged", kept)
+    edges = spark.range(20, 500).selectExpr("id AS a", "explode(sequence(0, 19)) AS b")
+    assert {r.component for r in components(edges).collect()} == {0}
+    assert written["edges"].count() <= 2 * 500
+
+
 def test_empty_table(spark):
     assert link_near_copies(spark.createDataFrame([], "doc_id int, text string")).count() == 0
