@@ -32,14 +32,15 @@ from skytally.llm.common import by_value, read_table, tokenizer_file
 CAPACITY = 4096
 END_OF_TEXT = 2
 POOL_TOKENS = 32 * CAPACITY
-#: A word takes a few hundred bytes with its ids.
-REMEMBERED_WORDS = 500_000
+#: A word takes about two hundred bytes with its ids.
+REMEMBERED_WORDS = 800_000
 #: Bytes of text that are turned into words and ids at a time; one longer text is still encoded at once.
 ENCODED_BYTES = 1 << 23
 #: What the tokenizer treats as white space, which it drops: Unicode's White_Space.
-#: str.split() also splits at these four separators, which are text to the tokenizer.
+#: Arrow, like str.split(), also splits at these four separators, which are text to the tokenizer.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
-_CLOSING_MARKS = ".,;:!?"
+#: A mark between a letter and white space has tokens of its own. Other letters can end in an accent, which goes with the mark.
+_CLOSING_MARK = r"([A-Za-zß-öø-ÿ])([.,;:!?])(\s|$)"
 #: Letters that the tokenizer puts in lower case one by one, as str.lower() does, and does not compose.
 _LATIN = re.compile("[\\x00-\u024f]*").fullmatch
 PIECE_SCHEMA = (
@@ -71,42 +72,49 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True
         self.merger = TokenMerger(tables, lambda run: self.tokenizer.encode(run, add_special_tokens=False).ids)
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of ``texts`` that are not remembered yet."""
-        words: set[str] = set()
-        for text in texts:
-            words.update(text.split())
-        new = words.difference(self)
+    def learn(self, words: list[str]) -> None:
+        """Encode those of some different words that are not remembered yet; if there is no room, all but ``words`` are forgotten."""
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED_WORDS:
+            known = {w: self[w] for w in words if w in self}
             self.clear()
-            new = words
-        runs = {w: _letters(w) for w in new}
-        ids = self.merger.merge(set(filter(None, runs.values())))
-        marks = {mark: _packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in _CLOSING_MARKS}
-        others = []
-        for word, run in runs.items():
-            if not run:
-                others.append(word)
-            else:
-                self[word] = ids[run] if word[-1] not in marks else ids[run] + marks[word[-1]]
+            self.update(known)
+        letters = {w: run for w in new if (run := _letters(w))}
+        ids = self.merger.merge(set(letters.values()))
+        self.update((word, ids[run]) for word, run in letters.items())
+        others = [w for w in new if w not in letters]
         for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self[word] = _packed(encoded.ids)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text that was learned: the same as encoding it at once, as no token spans white space."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text. Those with characters that split() takes for white space and the tokenizer does not are encoded whole."""
-        whole = [any(c in t for c in _NOT_SPACE) for t in texts]
-        self.learn([t for t, odd in zip(texts, whole, strict=True) if not odd])
-        for text, odd in zip(texts, whole, strict=True):
-            yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids) if odd else self.encode(text)
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text, null counting as empty: the same as encoding it at once, as no token spans white space.
+
+        Texts are split, and the ids of their words put in a row, by Arrow; Python only sees each different word once.
+        Texts with characters that Arrow takes for white space and the tokenizer does not are encoded whole.
+        """
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, f"[{''.join(_NOT_SPACE)}]")
+        # The tokenizer lower-cases too, but joins letters with the marks that follow them first.
+        texts = pc.if_else(pc.match_substring_regex(texts, r"\p{M}"), texts, pc.ascii_lower(texts))
+        apart = pc.replace_substring_regex(pc.if_else(whole, "", texts), _CLOSING_MARK, r"\1 \2\3")
+        split = pc.utf8_split_whitespace(apart)
+        words = split.values.dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self.learn(different)
+        ids = pa.array([self[w] for w in different], pa.large_binary()).take(words.indices)
+        _, ends, content = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()] // 4
+        content = np.frombuffer(content, "<u4", ends[-1])
+        for i, odd in enumerate(whole.to_pylist()):
+            if odd:
+                yield np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
+            else:
+                yield content[ends[i] : ends[i + 1]]
 
 
 def _letters(word: str) -> str:
-    """The letters, in lower case, of a Latin word with at most one closing mark; nothing for any other word."""
-    letters = (word[:-1] if word[-1] in _CLOSING_MARKS else word).lower()
+    """A word of Latin letters in lower case; nothing for any other word."""
+    letters = word.lower()
     return letters if letters.isalpha() and (letters.isascii() or _LATIN(word)) else ""
 
 
@@ -223,14 +231,17 @@ def pack_documents(
     pool and the longest text.
     """
     model = tokenizer_file("word_bpe_49k.json", tokenizer_folder).decode()
-    vocabulary = docs.sparkSession.sparkContext.broadcast((model, merge_tables(model)))
+    # A Python worker keeps its copy of this for all its tasks, and in it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"tables": (model, merge_tables(model))})
     by_value(__name__)
     by_value(TokenMerger.__module__)
     key_type = docs.schema[key].dataType.simpleString()
     names = [key, *(f.split()[0] for f in PIECE_SCHEMA.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(*vocabulary.value), _packed([END_OF_TEXT])
+        if "words" not in shared.value:
+            shared.value["words"] = WordIds(*shared.value["tables"])
+        words, end = shared.value["words"], np.array([END_OF_TEXT], "<u4")
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def packed() -> pa.RecordBatch:
@@ -249,9 +260,8 @@ def pack_documents(
         key_arrow = None
         for batch in (part for whole in batches for part in text_parts(whole, 1, ENCODED_BYTES)):
             key_arrow = batch.schema.field(0).type
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, encoded in zip(batch.column(0).to_pylist(), words.encode_all(texts), strict=True):
-                ids = np.frombuffer(encoded + end, dtype="<u4")
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), words.encode_all(batch.column(1)), strict=True):
+                ids = np.concatenate((encoded, end))
                 packer.add((doc_id, len(ids)), ids)
                 if packer.waiting >= 2 * POOL_TOKENS:
                     packer.pack(POOL_TOKENS)

@@ -9,9 +9,10 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from skytally.llm import packing
 from skytally.llm.byte_bpe import SPLIT, RankQueue, TokenMerger, decode_ids, encode_texts, merge_bytes, merge_tables, read_ranks
 from skytally.llm.common import tokenizer_file
-from skytally.llm.packing import closest_fill, pack_documents, text_parts
+from skytally.llm.packing import WordIds, closest_fill, pack_documents, text_parts
 from tests.llm.helpers import prose
 
 ODD = [None, "", " ", "a\x1cb c d e", "<|endoftext|> it's I'LL 12 345", "\n\n  x\t\ty  ", "é É 漢字 🙂🙂", "ab" * 3000, "a" * 5000, " " * 300]
@@ -107,3 +108,16 @@ def test_a_batch_is_encoded_in_parts_of_bounded_text():
     batch = pa.record_batch([pa.array(range(7)), pa.array(texts)], names=["doc_id", "text"])
     parts = [part.column(0).to_pylist() for part in text_parts(batch, 1, 4)]
     assert parts == [[0, 1, 2], [3], [4, 5, 6]]
+
+
+def test_a_word_is_encoded_once_for_all_its_cases_and_closing_marks(monkeypatch):
+    model = tokenizer_file("word_bpe_49k.json").decode()
+    library, words = Tokenizer.from_str(model), WordIds(model, packing.merge_tables(model))
+    texts = ["Tree tree, TREE.", None, "H\u0331 h\u0331; \u00c9T\u00c9!", " tree\x1ctree ", "tree? tree.tree ."]
+    for text, ids in zip(texts, words.encode_all(pa.array(texts)), strict=True):
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert {w for w in words if "tree" in w.lower()} == {"tree", "tree.tree"}
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", len(words))
+    monkeypatch.setattr(words.merger, "merge", lambda new: {w: b"" for w in new if w != "tree"})
+    words.learn(["tree", "another"])
+    assert set(words) == {"tree", "another"}
