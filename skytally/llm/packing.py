@@ -26,14 +26,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.byte_bpe import TokenMerger
+from skytally.llm.byte_bpe import TokenMerger, in_batches
 from skytally.llm.common import by_value, read_table, tokenizer_file
 
 CAPACITY = 4096
 END_OF_TEXT = 2
 POOL_TOKENS = 32 * CAPACITY
-#: A word takes about two hundred bytes with its ids.
-REMEMBERED_WORDS = 800_000
+#: Words that are remembered, and the bytes that they and their ids may take: text without spaces has long ones.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 800_000, 1 << 26
+#: Characters of words that are given to the tokenizer at once; what it returns takes many times their size.
+OTHER_CHARS = 100_000
 #: Bytes of text that are turned into words and ids at a time; one longer text is still encoded at once.
 ENCODED_BYTES = 1 << 23
 #: What the tokenizer treats as white space, which it drops: Unicode's White_Space.
@@ -61,49 +63,63 @@ def merge_tables(model: str) -> tuple[np.ndarray, ...]:
     return by_pair[:, 0], by_pair[:, 1], merges[:, 2], np.array(inner), np.array(last)
 
 
-class WordIds(dict):
-    """Ids of white-space separated words as little-endian 32-bit integers, each encoded once while it is remembered."""
+class WordIds:
+    """Ids of white-space separated words as little-endian 32-bit integers, each encoded once while it is remembered.
+
+    Words and ids are kept as Arrow arrays, in which they take a fraction of the memory of Python objects.
+    """
 
     def __init__(self, model: str, tables: tuple[np.ndarray, ...]):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.merger = TokenMerger(tables, lambda run: self.tokenizer.encode(run, add_special_tokens=False).ids)
 
-    def learn(self, words: list[str]) -> None:
-        """Encode those of some different words that are not remembered yet; if there is no room, all but ``words`` are forgotten."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > REMEMBERED_WORDS:
-            known = {w: self[w] for w in words if w in self}
-            self.clear()
-            self.update(known)
-        letters = {w: run for w in new if (run := _letters(w))}
-        ids = self.merger.merge(set(letters.values()))
-        self.update((word, ids[run]) for word, run in letters.items())
-        others = [w for w in new if w not in letters]
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self[word] = _packed(encoded.ids)
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.words.to_pylist())
+
+    def learn(self, words: pa.Array | list[str]) -> pa.Array:
+        """Ids of some different words. New ones are encoded; if there is no room for them, all but ``words`` are forgotten."""
+        words = pa.array(words, pa.large_string()) if isinstance(words, list) else words.cast(pa.large_string())
+        at = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().copy()
+        unknown = np.flatnonzero(at < 0)
+        at[unknown] = len(self) + np.arange(len(unknown))
+        new = words.take(pa.array(unknown))
+        known = pa.concat_arrays([self.words, new])
+        known_ids = pa.concat_arrays([self.ids, pa.array(self._encoded(new.to_pylist()), pa.large_binary())])
+        ids = known_ids.take(pa.array(at))
+        full = len(known) > REMEMBERED_WORDS or known.nbytes + known_ids.nbytes > REMEMBERED_BYTES
+        self.words, self.ids = (words, ids) if full else (known, known_ids)
+        return ids
+
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        letters = [_letters(word) for word in words]
+        merged = self.merger.merge({run for run in letters if run})
+        others = in_batches((word for word, run in zip(words, letters, strict=True) if not run), OTHER_CHARS)
+        encoded = (e for batch in others for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+        return (merged[run] if run else _packed(next(encoded).ids) for run in letters)
 
     def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text, null counting as empty: the same as encoding it at once, as no token spans white space.
 
-        Texts are split, and the ids of their words put in a row, by Arrow; Python only sees each different word once.
+        Texts are split, and the ids of their words put in a row, by Arrow; Python only sees words that are new.
         Texts with characters that Arrow takes for white space and the tokenizer does not are encoded whole.
         """
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, f"[{''.join(_NOT_SPACE)}]")
         # The tokenizer lower-cases too, but joins letters with the marks that follow them first.
         texts = pc.if_else(pc.match_substring_regex(texts, r"\p{M}"), texts, pc.ascii_lower(texts))
-        apart = pc.replace_substring_regex(pc.if_else(whole, "", texts), _CLOSING_MARK, r"\1 \2\3")
-        split = pc.utf8_split_whitespace(apart)
-        words = split.values.dictionary_encode()
-        different = words.dictionary.to_pylist()
-        self.learn(different)
-        ids = pa.array([self[w] for w in different], pa.large_binary()).take(words.indices)
+        split = pc.utf8_split_whitespace(pc.replace_substring_regex(pc.if_else(whole, "", texts), _CLOSING_MARK, r"\1 \2\3"))
+        cuts, words = split.offsets.to_numpy(), split.values.dictionary_encode()
+        del split
+        ids = self.learn(words.dictionary).take(words.indices)
         _, ends, content = ids.buffers()
-        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()] // 4
+        ends = np.frombuffer(ends, np.int64)[cuts] // 4
         content = np.frombuffer(content, "<u4", ends[-1])
         for i, odd in enumerate(whole.to_pylist()):
             if odd:
@@ -265,6 +281,8 @@ def pack_documents(
                 packer.add((doc_id, len(ids)), ids)
                 if packer.waiting >= 2 * POOL_TOKENS:
                     packer.pack(POOL_TOKENS)
+            # Arrow keeps what it has freed, a part's size many times over.
+            pa.default_memory_pool().release_unused()
             yield packed()
         if key_arrow is not None:
             packer.finish()

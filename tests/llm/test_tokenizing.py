@@ -1,5 +1,7 @@
+import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -121,3 +123,23 @@ def test_a_word_is_encoded_once_for_all_its_cases_and_closing_marks(monkeypatch)
     monkeypatch.setattr(words.merger, "merge", lambda new: {w: b"" for w in new if w != "tree"})
     words.learn(["tree", "another"])
     assert set(words) == {"tree", "another"}
+
+
+def test_remembered_words_take_little_memory(monkeypatch):
+    model = tokenizer_file("word_bpe_49k.json").decode()
+    words = WordIds(model, packing.merge_tables(model))
+    different = ["".join(letters) for letters in itertools.product("aeinrst", repeat=5)]
+    texts = pa.array([" ".join(different)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    assert sum(map(len, words.encode_all(texts))) >= len(different)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert set(words) == set(different)
+    assert held < 80 * len(different)
+
+    # Long texts without spaces are one word each.
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 1 << 20)
+    for letter in "abc":
+        words.learn([letter * 200_000])
+    assert sum(map(len, words)) < 1 << 20
